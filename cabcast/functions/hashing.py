@@ -20,3 +20,14 @@ def uniform(purpose: str, seed: int, *keys: str | Column) -> Column:
     h = F.xxhash64(F.lit(f"{purpose}:{seed}"), *cols)
     # keep the low 53 bits so the quotient is an exact double below 1
     return F.pmod(h, F.lit(2**53)).cast("double") / F.lit(_TWO_53)
+
+
+def md5_uniform(purpose: str, seed: int, key: str | Column) -> Column:
+    """Uniform [0, 1) double from the first 32 bits of md5('purpose:seed:key').
+
+    Slower than `uniform` but reproducible in any SQL engine with md5, which
+    lets assignments such as the train/test split be checked outside Spark.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    text = F.concat(F.lit(f"{purpose}:{seed}:"), k.cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint").cast("double") / F.lit(4294967296.0)

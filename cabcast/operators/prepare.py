@@ -103,20 +103,24 @@ def prepare_features(
     rides: DataFrame,
     weather: DataFrame,
     ts: str = "time_stamp",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The model's feature table: each ride with its pickup zone's hourly weather.
 
     One row per distinct ride that has a time, a zone and readings in its
-    zone-hour: ride_id, the twelve predictors and the price (null kept).
+    zone-hour: ride_id, the twelve predictors and the price (null kept), then
+    any `extra` ride columns.
     """
     hourly = hourly_average(weather, ts=ts)
-    rides = rides.select("ride_id", ts, "destination", "source", "cab_type", "name", "distance", TARGET)
+    extra = list(extra)
+    rides = rides.select("ride_id", ts, "destination", "source", "cab_type", "name", "distance", TARGET,
+                         *[c for c in extra if c != ts])
     # The join is many-to-one, so copies of a ride stay copies after it; they
     # are removed after the join, which shuffles the rides only once.
     joined = hourly_context_join(rides, hourly, ts=ts)
     return distinct_by(joined.select(
         "ride_id", "destination", "source", "cab_type", "name", "distance",
-        "hour", day_of_week(ts).alias("dayofweek"), *MEANS, TARGET,
+        "hour", day_of_week(ts).alias("dayofweek"), *MEANS, TARGET, *extra,
     ), "ride_id")
 
 

@@ -17,17 +17,22 @@ def first_failure(checks: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-RIDE_CHECKS = (
-    ("time_stamp", F.col("time_stamp").isNotNull()),
-    ("source", F.col("source").isNotNull()),
-    ("destination", F.col("destination").isNotNull()),
-    ("distance", F.col("distance") > 0),
-)
-
-READING_CHECKS = (
-    ("time_stamp", F.col("time_stamp").isNotNull()),
-    ("location", F.col("location").isNotNull()),
-)
+def ride_checks() -> list[tuple[str, Column]]:
+    """What preparation needs of a ride, in reporting order; a null price is fine."""
+    return [
+        ("time_stamp", F.col("time_stamp").isNotNull()),
+        ("source", F.col("source").isNotNull()),
+        ("destination", F.col("destination").isNotNull()),
+        ("distance", F.col("distance") > 0),
+    ]
+
+
+def reading_checks() -> list[tuple[str, Column]]:
+    """What averaging needs of a reading: a time and a place; null measures are skipped later."""
+    return [
+        ("time_stamp", F.col("time_stamp").isNotNull()),
+        ("location", F.col("location").isNotNull()),
+    ]
 
 
 def with_reason(df: DataFrame, checks) -> DataFrame:

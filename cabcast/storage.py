@@ -8,10 +8,13 @@ fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,3 +54,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def table_path(spark: SparkSession, name: str, scope: str) -> str:
+    """Stable path of a written table `name` for one set of source tables.
+
+    Tables that accumulate across runs (run records, trials, decisions, the
+    batch log of incremental preparation) live here, so that a rerun over the
+    same sources finds what earlier runs wrote.
+    """
+    tag = hashlib.sha1(os.path.abspath(scope).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "cabcast", "tables", tag, name)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at `path`, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Append the rows of `df` whose key is not yet in the table at `path`; return the table.
+
+    Rerunning with rows already present adds nothing. The anti join reads only
+    the key columns of the existing table.
+    """
+    spark = df.sparkSession
+    existing = read_if_exists(spark, path)
+    new = df if existing is None else df.join(existing.select(*key), list(key), "left_anti")
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
