@@ -55,8 +55,8 @@ def promotion_history(versions: DataFrame, decisions: DataFrame) -> DataFrame:
     with_next = promoted.withColumn("next_at", F.lead("decided_at").over(w)).withColumn(
         "is_last", F.lead("seq").over(w).isNull())
     per_version = with_next.groupBy("model_name", "version").agg(
-        F.min(F.struct("seq", "decided_at", "next_at"))("decided_at").alias("promoted_at"),
-        F.min(F.struct("seq", "decided_at", "next_at"))("next_at").alias("archived_at"),
+        F.min(F.struct("seq", "decided_at", "next_at"))["decided_at"].alias("promoted_at"),
+        F.min(F.struct("seq", "decided_at", "next_at"))["next_at"].alias("archived_at"),
         F.max("is_last").alias("is_production"),
     )
     registered = versions.where(F.col("version").isNotNull()).select("model_name", "version").distinct()

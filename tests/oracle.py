@@ -37,11 +37,26 @@ def _norm(v, digits):
     return v
 
 
+def _is_missing(x) -> bool:
+    if x is None or x is pd.NaT:
+        return True
+    if isinstance(x, float):
+        return math.isnan(x)
+    return False
+
+
 def rows_of(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    out = []
-    for rec in df.astype(object).itertuples(index=False):
-        out.append(tuple(None if (x is pd.NaT or (not isinstance(x, (list, tuple, str)) and not hasattr(x, "tolist") and pd.isna(x))) else _norm(x, digits) for x in rec))
-    return sorted(out, key=repr)
+    """Rows with missing values as None, sorted by a coarsely rounded form."""
+    out = [tuple(None if _is_missing(x) else _norm(x, 12) for x in rec) for rec in df.astype(object).itertuples(index=False)]
+    return sorted(out, key=lambda r: repr(tuple(_norm(x, 3) for x in r)))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, tables_dir: str, sql: str, digits: int = 6) -> int:
@@ -51,6 +66,7 @@ def assert_same(spark_df, tables_dir: str, sql: str, digits: int = 6) -> int:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     a, b = rows_of(got, digits), rows_of(want, digits)
     assert len(a) == len(b), (len(a), len(b))
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    rel = 10.0 ** -digits
+    diff = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
     assert not diff, diff[:5]
     return len(a)
