@@ -85,12 +85,14 @@ def dummy_columns(df: DataFrame, levels: Mapping[str, Sequence[str]], id_col: st
     Levels are literal arrays in the plan, so each row expands locally with
     `inline`; there is no join.
     """
+    def indicator(c: str):
+        return lambda level: F.struct(F.lit(c).alias("column"), level.alias("level"),
+                                      F.coalesce((F.col(c) == level).cast("int"), F.lit(0)).alias("value"))
+
     parts = []
     for c, lv in levels.items():
         arr = F.array(*[F.lit(x) for x in lv]) if lv else F.array().cast("array<string>")
-        parts.append(F.transform(arr, lambda level, c=c: F.struct(
-            F.lit(c).alias("column"), level.alias("level"),
-            F.coalesce((F.col(c) == level).cast("int"), F.lit(0)).alias("value"))))
+        parts.append(F.transform(arr, indicator(c)))
     return df.select(id_col, F.inline(F.flatten(F.array(*parts))))
 
 
@@ -115,8 +117,8 @@ def scaling_stats(df: DataFrame, cols: Sequence[str] = NUMERIC) -> dict[str, tup
 
 
 def scaled_column(c: str, mean: float | None, sd: float | None) -> Column:
-    """(x - mean) / sd, or 0 for a constant column."""
-    if mean is None or not sd:
+    """(x - mean) / sd, or 0 for a constant column (a deviation that is zero up to rounding)."""
+    if mean is None or not sd or sd <= 1e-12 * max(1.0, abs(mean)):
         return F.when(F.col(c).isNotNull(), F.lit(0.0))
     return (F.col(c) - F.lit(mean)) / F.lit(sd)
 

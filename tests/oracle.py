@@ -38,7 +38,7 @@ def _norm(v, digits):
 
 
 def _is_missing(x) -> bool:
-    if x is None or x is pd.NaT:
+    if x is None or x is pd.NaT or x is pd.NA:
         return True
     if isinstance(x, float):
         return math.isnan(x)
