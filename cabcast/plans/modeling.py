@@ -376,3 +376,125 @@ def least_squares_reference(snapshot: DataFrame) -> float | None:
     model = reg.fit_fare_model(train, levels, alpha=0.0, penalty="l2")
     return _score(model, test)["mse"]
 
+
+
+# ---------------------------------------------------------------------------
+# Scoring with registered versions and the per-increment cycle
+# ---------------------------------------------------------------------------
+
+def model_artifact(spark: SparkSession, tables_dir: str, model_name: str, version: int,
+                   train: DataFrame) -> reg.FareModel:
+    """Load a version's stored model; a version recorded without one is rebuilt once and stored.
+
+    Versions registered by this library carry their saved model. Versions
+    known only from the recorded history are refitted with their recorded
+    parameters on `train` and stored under the version's path, so every
+    later load reads the same model.
+    """
+    path = table_path(spark, f"models/{model_name}/{int(version)}", tables_dir)
+    if read_if_exists(spark, path) is None:
+        rec = registered_versions(spark, tables_dir).where(
+            (F.col("model_name") == model_name) & (F.col("version") == int(version))).select("params").first()
+        params = dict(rec["params"]) if rec is not None and rec["params"] else {}
+        alpha = float(params.get("alpha", FIT_ALPHA))
+        penalty = params.get("penalty", FIT_PENALTY)
+        l1_ratio = float(params.get("l1_ratio", 0.0) or 0.0)
+        max_iter = params.get("max_iter")
+        model = fit_model_rows(train, alpha, penalty, l1_ratio, int(float(max_iter)) if max_iter else None)
+        model.save(spark, path)
+    return reg.FareModel.load(spark, path)
+
+
+def resolve_versions(spark: SparkSession, tables_dir: str, model_name: str = MODEL_NAME) -> tuple[int | None, int | None]:
+    """(latest, production) over the recorded history and this library's own registrations and decisions."""
+    from cabcast.plans.evaluation import decisions_table
+    latest = registered_versions(spark, tables_dir).where(F.col("model_name") == model_name).agg(
+        F.max("version")).first()[0]
+    prod = reg_production(decisions_table(spark, tables_dir), model_name)
+    return (int(latest) if latest is not None else None), prod
+
+
+def reg_production(decisions: DataFrame, model_name: str) -> int | None:
+    from cabcast.operators.registry import production_versions
+    row = production_versions(decisions.where(F.col("model_name") == model_name)).first()
+    return int(row["production_version"]) if row is not None else None
+
+
+SCORED_SCHEMA = ("ride_id BIGINT, price DOUBLE, latest_version INT, latest_prediction DOUBLE, "
+                 "production_version INT, production_prediction DOUBLE")
+
+
+def score_with_version(spark: SparkSession, tables_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
+    """Score the test split with the latest and the production version of the model.
+
+    Both models are loaded from storage and applied in one projection, so the
+    test rows are read once and each gets both predictions.
+    """
+    prepared = cut_lineage(features(spark, tables_dir).withColumn("split", split_column()))
+    train = prep.model_rows(prepared).where(F.col("split") == "train")
+    latest, production = resolve_versions(spark, tables_dir, model_name)
+    if latest is None:
+        return spark.createDataFrame([], SCORED_SCHEMA)
+    test = prepared.where((F.col("split") == "test") & prep.scoring_rows_filter())
+    newest = model_artifact(spark, tables_dir, model_name, latest, train)
+    cols = [F.col("ride_id"), F.col("price"), F.lit(latest).cast("int").alias("latest_version"),
+            newest.prediction().alias("latest_prediction")]
+    if production is not None:
+        champion = model_artifact(spark, tables_dir, model_name, production, train)
+        cols += [F.lit(production).cast("int").alias("production_version"),
+                 champion.prediction().alias("production_prediction")]
+    else:
+        cols += [F.lit(None).cast("int").alias("production_version"),
+                 F.lit(None).cast("double").alias("production_prediction")]
+    return test.select(*cols)
+
+
+CYCLE_SCHEMA = ("batch_id BIGINT, lo DOUBLE, hi DOUBLE, feature_rows BIGINT, n_train BIGINT, n_test BIGINT, "
+                "version INT, champion INT, challenger_mse DOUBLE, champion_mse DOUBLE, p_value DOUBLE, "
+                "promoted BOOLEAN, status STRING")
+
+
+def retrain_per_batch(spark: SparkSession, tables_dir: str, now: float | None = None,
+                      model_name: str = MODEL_NAME) -> DataFrame:
+    """One preparation and training cycle on the next increment.
+
+    Prepares and commits the next increment, splits its features, tunes and
+    fits a fresh model on its train rows only, registers it, then tests it
+    against the production version on the increment's test rows and records
+    the decision. An increment too small to fold or without test rows is
+    committed and reported as skipped, and no version is registered.
+    """
+    from cabcast.operators import bootstrap as boot
+    from cabcast.plans import evaluation, increments
+
+    now = increments.SPAN_END if now is None else now
+    rows = cut_lineage(increments.prepare_features_increment(spark, tables_dir, now))
+    batch = increments.batch_log(spark, tables_dir).where(F.col("status") == "committed").agg(
+        F.max(F.struct("batch_id", "lo", "hi")).alias("b")).first()["b"]
+    batch_id, lo, hi = int(batch["batch_id"]), float(batch["lo"]), float(batch["hi"])
+    snapshot = prep.model_rows(rows).withColumn("split", split_column())
+    n_rows = rows.count()
+    result = train_on_snapshot(spark, tables_dir, snapshot, batch_id)
+    if result is None:
+        counts = {r["split"]: r["n"] for r in snapshot.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return spark.createDataFrame([(batch_id, lo, hi, n_rows, counts.get("train", 0), counts.get("test", 0), None,
+                                       None, None, None, None, False, "skipped")], CYCLE_SCHEMA)
+    record_run(spark, tables_dir, result, batch_id)
+    version = result["registered"]["version"]
+    _, production = resolve_versions(spark, tables_dir, model_name)
+    train = snapshot.where(F.col("split") == "train")
+    test = snapshot.where(F.col("split") == "test")
+    if production is None:
+        decision = {"model_name": model_name, "champion": None, "challenger": version, "champion_mse": None,
+                    "challenger_mse": result["mse"], "p_value": None, "promoted": True}
+    else:
+        champion = model_artifact(spark, tables_dir, model_name, production, train)
+        both = test.select(F.lit(model_name).alias("model_name"), F.lit(production).alias("champion"),
+                           F.lit(version).alias("challenger"), "ride_id", "price",
+                           champion.prediction().alias("pred_champion"),
+                           result["model"].prediction().alias("pred_challenger"))
+        decision = boot.compare_versions(both).first().asDict()
+    evaluation.record_decision(spark, tables_dir, decision)
+    return spark.createDataFrame([(batch_id, lo, hi, n_rows, result["n_train"], result["n_test"], version,
+                                   decision["champion"], decision["challenger_mse"], decision["champion_mse"],
+                                   decision["p_value"], bool(decision["promoted"]), "trained")], CYCLE_SCHEMA)
