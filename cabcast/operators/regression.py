@@ -143,9 +143,46 @@ def _scaler(mom: Moments) -> tuple[np.ndarray, np.ndarray]:
     return c, d
 
 
+def _exact_on_support(G: np.ndarray, q: np.ndarray, w: np.ndarray, l1: float, l2: float) -> np.ndarray | None:
+    """The exact minimiser if the support and signs of `w` are the optimal ones, else None.
+
+    On a fixed sign pattern the objective is a convex quadratic, so one linear
+    solve gives its minimiser; it is the global one when the signs hold and
+    every coordinate outside the support satisfies |q_j - (Gw)_j| <= l1.
+    """
+    active = np.nonzero(w)[0]
+    if len(active) == 0:
+        return None
+    signs = np.sign(w[active])
+    H = G[np.ix_(active, active)] + l2 * np.eye(len(active))
+    rhs = q[active] - l1 * signs
+    try:
+        wa = np.linalg.solve(H, rhs)
+    except np.linalg.LinAlgError:
+        wa = np.linalg.lstsq(H, rhs, rcond=None)[0]
+    if not np.all(np.sign(wa) == signs):
+        return None
+    cand = np.zeros_like(w)
+    cand[active] = wa
+    grad = q - G @ cand - l2 * cand
+    if not np.allclose(grad[active], l1 * signs, rtol=1e-8, atol=1e-10 * max(1.0, l1)):
+        return None
+    outside = np.setdiff1d(np.arange(len(w)), active)
+    if len(outside) and np.max(np.abs(grad[outside])) > l1 * (1 + 1e-9) + 1e-12:
+        return None
+    return cand
+
+
 def solve_penalised(G: np.ndarray, q: np.ndarray, alpha: float, rho: float,
                     tol: float = 1e-12, max_sweeps: int = 100_000) -> np.ndarray:
-    """argmin 0.5 w'Gw - q'w + alpha (rho |w|_1 + (1 - rho) |w|^2 / 2) for PSD G."""
+    """argmin 0.5 w'Gw - q'w + alpha (rho |w|_1 + (1 - rho) |w|^2 / 2) for PSD G.
+
+    Ridge is one linear solve. With an L1 part, coordinate descent finds the
+    support and signs, and after each sweep an exact solve on that support is
+    tried; it ends the search as soon as it satisfies the optimality
+    conditions, which avoids the slow crawl of coordinate descent along the
+    near-collinear directions that indicator groups create.
+    """
     p = len(q)
     l1 = alpha * rho
     l2 = alpha * (1.0 - rho)
@@ -174,6 +211,9 @@ def solve_penalised(G: np.ndarray, q: np.ndarray, alpha: float, rho: float,
                 biggest = max(biggest, abs(delta) * np.sqrt(diag[j]))
         if biggest < tol:
             break
+        exact = _exact_on_support(G, q, w, l1, l2)
+        if exact is not None:
+            return exact
     return w
 
 

@@ -140,10 +140,27 @@ TRIALS_SCHEMA = "trial INT, alpha DOUBLE, max_iter INT, penalty STRING, l1_ratio
 
 
 def search(spark: SparkSession, moms, shift, n_trials: int = 30, seed: int = 42, k: int = 5) -> DataFrame:
-    rows = []
-    for cand in sample_candidates(n_trials, seed):
-        score = cv_score(cv_fold_errors(moms, shift, cand["alpha"], cand["penalty"], cand["l1_ratio"], k))
-        rows.append((cand["trial"], cand["alpha"], cand["max_iter"], cand["penalty"], cand["l1_ratio"], score))
+    """Score the sampled candidates by cross-validation, in parallel tasks.
+
+    Each task receives the candidates of its partition and the fold moment
+    matrices (a few thousand numbers, independent of the row count) and
+    solves its candidates' k fits. The scored trials are collected once, so
+    later uses do not solve again.
+    """
+    cands = sample_candidates(n_trials, seed)
+    frame = spark.createDataFrame(
+        [(c["trial"], c["alpha"], c["max_iter"], c["penalty"], c["l1_ratio"]) for c in cands],
+        "trial INT, alpha DOUBLE, max_iter INT, penalty STRING, l1_ratio DOUBLE")
+
+    def score(batches):
+        for b in batches:
+            scores = [cv_score(cv_fold_errors(moms, shift, a, p, r, k))
+                      for a, p, r in zip(b["alpha"], b["penalty"], b["l1_ratio"])]
+            yield b.assign(score=scores)
+
+    parts = max(1, min(len(cands), spark.sparkContext.defaultParallelism))
+    rows = frame.repartition(parts, "trial").mapInPandas(score, TRIALS_SCHEMA).collect()
+    rows = sorted((tuple(r) for r in rows), key=lambda r: r[0])
     return spark.createDataFrame(rows, TRIALS_SCHEMA)
 
 
