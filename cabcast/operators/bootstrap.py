@@ -23,17 +23,15 @@ from cabcast.operators.metrics import squared_error
 
 
 def resample_weights(pairs: DataFrame, id_col: str, replicates: int = 500, seed: int = 42,
-                     salt: Column | str | None = None) -> DataFrame:
+                     salt: Sequence[str] = ()) -> DataFrame:
     """Rows (replicate, pair) with the pair's draw count `weight`; zero draws are dropped.
 
-    `salt` (for example the model version) makes the draws of different
-    groups independent.
+    `salt` columns (for example the model and version) enter the hash, so the
+    draws of different groups are independent.
     """
     rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
     expanded = pairs.select("*", rep)
-    keys = [F.col("replicate"), F.col(id_col)]
-    if salt is not None:
-        keys.insert(0, F.col(salt) if isinstance(salt, str) else salt)
+    keys = [*[F.col(c) for c in salt], F.col("replicate"), F.col(id_col)]
     weighted = expanded.withColumn("weight", poisson1(uniform("bootstrap", seed, *keys)).cast("int"))
     return weighted.where(F.col("weight") > 0)
 
@@ -45,8 +43,7 @@ def bootstrap_mse(pairs: DataFrame, id_col: str = "prediction_id", by: Sequence[
 
     The draws are salted with the group keys, so groups resample independently.
     """
-    salt = F.concat_ws("|", *[F.col(c).cast("string") for c in by]) if by else None
-    w = resample_weights(pairs.select(id_col, *by, label, prediction), id_col, replicates, seed, salt)
+    w = resample_weights(pairs.select(id_col, *by, label, prediction), id_col, replicates, seed, tuple(by))
     return w.groupBy(*by, "replicate").agg(
         (F.sum(F.col("weight") * squared_error(label, prediction)) / F.sum("weight")).alias("mse"),
     )
@@ -90,9 +87,9 @@ def compare_versions(pairs: DataFrame, champion_col: str = "champion", challenge
     base = pairs.select(*keys, id_col, "price", "pred_champion", "pred_challenger")
     rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
     ex = base.select("*", rep)
-    key_str = F.concat_ws("|", *[F.col(c).cast("string") for c in keys])
-    w_ch = poisson1(uniform("bootstrap-champion", seed, key_str, F.col("replicate"), F.col(id_col)))
-    w_cl = poisson1(uniform("bootstrap-challenger", seed, key_str, F.col("replicate"), F.col(id_col)))
+    key_cols = [F.col(c) for c in keys]
+    w_ch = poisson1(uniform("bootstrap-champion", seed, *key_cols, F.col("replicate"), F.col(id_col)))
+    w_cl = poisson1(uniform("bootstrap-challenger", seed, *key_cols, F.col("replicate"), F.col(id_col)))
     e_ch = squared_error("price", "pred_champion")
     e_cl = squared_error("price", "pred_challenger")
     per_rep = ex.groupBy(*keys, "replicate").agg(
