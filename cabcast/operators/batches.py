@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cabcast.config import INITIAL_MARK, MEANS
 from cabcast.functions.temporal import SECONDS_PER_HOUR, day_of_week
+from cabcast.operators.joins import broadcast_if_bounded
 from cabcast.operators.metrics import dedupe_within
 from cabcast.operators.prepare import hourly_average, with_hour_key
 
@@ -67,7 +68,8 @@ def assign_to_batches(rows: DataFrame, batches: DataFrame, ts: str = "time_stamp
         "*", F.explode(F.sequence(F.floor(F.col("lo") / bucket_seconds).cast("bigint"),
                                   F.floor(F.col("hi") / bucket_seconds).cast("bigint"))).alias("_bucket"))
     timed = rows.where(F.col(ts).isNotNull()).withColumn("_bucket", F.floor(F.col(ts) / bucket_seconds).cast("bigint"))
-    joined = timed.join(bucketed, "_bucket", "inner")
+    # the increments side grows with time (one row per 15 minutes), not with the data
+    joined = timed.join(broadcast_if_bounded(bucketed), "_bucket", "inner")
     return joined.where((F.col(ts) > F.col("lo")) & (F.col(ts) <= F.col("hi"))).drop("_bucket")
 
 

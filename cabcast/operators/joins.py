@@ -1,0 +1,21 @@
+"""Join helpers for small dimension sides.
+
+A side is broadcast only after its size is checked: the row count of the
+side (a small job over a small table) must be under a bound, otherwise the
+join is left to the planner, which shuffles both sides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a broadcast side: increments x hour buckets, or production spans x
+# day buckets; a few million narrow rows stay well under executor memory.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`side` marked for broadcast when it has at most `max_rows` rows, else unchanged."""
+    n = side.count()
+    return F.broadcast(side) if n <= max_rows else side

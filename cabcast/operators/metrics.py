@@ -1,9 +1,11 @@
 """Prediction error metrics: pairs of actual and predicted fares, MSE, R^2 and residuals.
 
 Pairs join stored predictions to rides on ride_id. Both inputs carry exact
-duplicate rows; each side is hash-partitioned on ride_id once and
-deduplicated inside that partitioning, so the join reuses it and the rides
-are shuffled a single time. All metrics are grouped partial aggregates.
+duplicate rows. Copies are removed by a distinct whose partial aggregate
+runs before the shuffle, so even an id repeated in a large share of all
+rows collapses to one row per task before any exchange; after it every
+ride_id is unique on the ride side, so the join on ride_id has no hot key.
+All metrics are grouped partial aggregates.
 """
 
 from __future__ import annotations
@@ -15,12 +17,12 @@ from pyspark.sql import functions as F
 
 
 def dedupe_within(df: DataFrame, key: str) -> DataFrame:
-    """Whole-row copies removed inside a hash partitioning on `key`.
+    """Whole-row copies (rows sharing `key`) removed, one row per key.
 
-    Copies share the key, so they meet in one partition; the following
-    distinct and any join or grouping on `key` need no further shuffle.
+    A distinct with map-side combine, chosen over repartitioning on the key
+    first: repartitioning would send every copy of a hot key to one task.
     """
-    return df.repartition(key).distinct()
+    return df.distinct()
 
 
 def scored_pairs(predictions: DataFrame, rides: DataFrame,

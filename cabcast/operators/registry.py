@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabcast.operators.joins import broadcast_if_bounded
 from cabcast.operators.metrics import r2_expr, squared_error
 
 SECONDS_PER_DAY = 86400
@@ -100,7 +101,8 @@ def production_version_asof(predictions: DataFrame, decisions: DataFrame,
     start_b = F.floor(F.unix_micros("valid_from") / F.lit(micros))
     end_b = F.when(F.col("valid_to").isNull(), F.greatest(start_b, F.lit(last_bucket if last_bucket is not None else 0)))
     end_b = end_b.otherwise(F.floor(F.unix_micros("valid_to") / F.lit(micros)))
-    spans_b = spans.select("*", F.explode(F.sequence(start_b, end_b)).alias("bucket"))
+    # one row per promotion and day it spans: bounded by the decision history, not the predictions
+    spans_b = broadcast_if_bounded(spans.select("*", F.explode(F.sequence(start_b, end_b)).alias("bucket")))
     cond = [
         preds["model_name"] == spans_b["model_name"],
         preds["bucket"] == spans_b["bucket"],
