@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from cabcast.config import FEATURE_COLUMNS, MEANS, MEASURES, PREP_HOUR_PERIOD, PREP_WEEKDAY_PERIOD
 from cabcast.functions import columns as colfn
@@ -312,7 +313,7 @@ LABEL_PROJECTION_SQL = (f"SELECT ride_id, {', '.join(c for c in FEATURE_COLUMNS
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, batch_id: int = 1, seed: int = SPLIT_SEED,
-                     root: str | None = None) -> DataFrame:
+                     root: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Split the prepared features 80/20 and write both splits under one batch id.
 
     The features are evaluated once: a single write partitioned by
@@ -321,9 +322,11 @@ def publish_snapshot(spark: SparkSession, tables_dir: str, batch_id: int = 1, se
     """
     root = root or fresh_path(spark, "snapshots")
     snap = features(spark, tables_dir).withColumns({"split": split_column(seed), "batch_id": F.lit(int(batch_id))})
-    (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "split").parquet(root))
-    return spark.read.parquet(root).where(F.col("batch_id") == int(batch_id)).select(
+    (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
+     .partitionBy("batch_id", "split").format(fmt).save(root))
+    written = spark.read.format(fmt).option("header", "true").schema(
+        snap.drop("batch_id", "split").schema.add("batch_id", LongType()).add("split", StringType())).load(root)
+    return written.where(F.col("batch_id") == int(batch_id)).select(
         "ride_id", "split", F.col("batch_id").cast("bigint"))
 
 
@@ -359,3 +362,38 @@ SELECT DISTINCT reading_id, time_stamp IS NOT NULL AND location IS NOT NULL AS v
 FROM weather_readings
 """
 
+
+
+def weather_coverage_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup zone: hours with rides, how many of them have weather readings, and the share.
+
+    A ride-hour without a reading is where the feature join drops rides, so
+    this explains the loss per zone. Both sides are reduced to distinct
+    (zone, hour) keys by partial aggregates before the join.
+    """
+    ride_hours = prep.with_hour_key(
+        rides(spark, tables_dir).where(F.col("time_stamp").isNotNull() & F.col("source").isNotNull())
+    ).select(F.col("source").alias("zone"), "date", "hour").distinct()
+    reading_hours = prep.with_hour_key(
+        readings(spark, tables_dir).where(F.col("time_stamp").isNotNull() & F.col("location").isNotNull())
+    ).select(F.col("location").alias("zone"), "date", "hour", F.lit(1).alias("_read")).distinct()
+    joined = ride_hours.join(reading_hours, ["zone", "date", "hour"], "left")
+    out = joined.groupBy("zone").agg(F.count(F.lit(1)).alias("ride_hours"), F.count("_read").alias("covered_hours"))
+    return out.select(F.col("zone").alias("source"), "ride_hours", "covered_hours",
+                      (F.col("covered_hours") / F.col("ride_hours")).alias("coverage"))
+
+
+WEATHER_COVERAGE_BY_ZONE_SQL = f"""
+WITH r AS (SELECT DISTINCT source, {_sql_date('time_stamp')} AS d, {_sql_hour('time_stamp')} AS h
+           FROM ride_records WHERE time_stamp IS NOT NULL AND source IS NOT NULL),
+w AS (SELECT DISTINCT location, {_sql_date('time_stamp')} AS d, {_sql_hour('time_stamp')} AS h
+      FROM weather_readings WHERE time_stamp IS NOT NULL AND location IS NOT NULL)
+SELECT r.source, count(*) AS ride_hours, count(w.location) AS covered_hours, count(w.location) / count(*) AS coverage
+FROM r LEFT JOIN w ON r.source = w.location AND r.d = w.d AND r.h = w.h GROUP BY r.source
+"""
+
+
+def read_snapshot(spark: SparkSession, root: str, batch_id: int, split: str) -> DataFrame:
+    """One split of one published batch; both are partition columns, so only those files are read."""
+    snap = spark.read.parquet(root)
+    return snap.where((F.col("batch_id") == int(batch_id)) & (F.col("split") == split)).drop("batch_id", "split")

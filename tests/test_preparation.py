@@ -29,6 +29,7 @@ CASES = [
     (P.publish_snapshot, P.PUBLISH_SNAPSHOT_SQL),
     (P.validate_ride_records, P.VALIDATE_RIDE_RECORDS_SQL),
     (P.validate_weather_readings, P.VALIDATE_WEATHER_READINGS_SQL),
+    (P.weather_coverage_by_zone, P.WEATHER_COVERAGE_BY_ZONE_SQL),
 ]
 
 
@@ -37,3 +38,13 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_snapshot_as_csv_reads_back(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    root = str(tmp_path / "csv-snap")
+    out = P.publish_snapshot(spark, tables, 2, root=root, fmt="csv")
+    parquet = P.publish_snapshot(spark, tables, 2, root=str(tmp_path / "pq-snap"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, parquet.collect()))
+    train = P.read_snapshot(spark, str(tmp_path / "pq-snap"), 2, "train")
+    assert train.count() == parquet.where("split = 'train'").count()
