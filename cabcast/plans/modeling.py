@@ -458,31 +458,32 @@ CYCLE_SCHEMA = ("batch_id BIGINT, lo DOUBLE, hi DOUBLE, feature_rows BIGINT, n_t
                 "promoted BOOLEAN, status STRING")
 
 
-def retrain_per_batch(spark: SparkSession, tables_dir: str, now: float | None = None,
-                      model_name: str = MODEL_NAME) -> DataFrame:
-    """One preparation and training cycle on the next increment.
-
-    Prepares and commits the next increment, splits its features, tunes and
-    fits a fresh model on its train rows only, registers it, then tests it
-    against the production version on the increment's test rows and records
-    the decision. An increment too small to fold or without test rows is
-    committed and reported as skipped, and no version is registered.
+def run_cycle(spark: SparkSession, tables_dir: str, rows: DataFrame, batch_id: int, lo: float, hi: float,
+              model_name: str = MODEL_NAME) -> DataFrame:
+    """Split, tune, fit, register and evaluate a fresh model on one increment's feature rows.
+
+    The cycle report is appended to the cycle table once per batch_id; a
+    batch already in it is not trained again, so a replayed increment is
+    harmless. An increment too small to fold or without test rows is
+    reported as skipped and registers nothing.
     """
     from cabcast.operators import bootstrap as boot
-    from cabcast.plans import evaluation, increments
-
-    now = increments.SPAN_END if now is None else now
-    rows = cut_lineage(increments.prepare_features_increment(spark, tables_dir, now))
-    batch = increments.batch_log(spark, tables_dir).where(F.col("status") == "committed").agg(
-        F.max(F.struct("batch_id", "lo", "hi")).alias("b")).first()["b"]
-    batch_id, lo, hi = int(batch["batch_id"]), float(batch["lo"]), float(batch["hi"])
+    from cabcast.plans import evaluation
+
+    cycles = table_path(spark, "cycles", tables_dir)
+    done = read_if_exists(spark, cycles)
+    if done is not None:
+        seen = done.where(F.col("batch_id") == int(batch_id))
+        if seen.limit(1).count():
+            return seen
     snapshot = prep.model_rows(rows).withColumn("split", split_column())
     n_rows = rows.count()
     result = train_on_snapshot(spark, tables_dir, snapshot, batch_id)
     if result is None:
         counts = {r["split"]: r["n"] for r in snapshot.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return spark.createDataFrame([(batch_id, lo, hi, n_rows, counts.get("train", 0), counts.get("test", 0), None,
-                                       None, None, None, None, False, "skipped")], CYCLE_SCHEMA)
+        report = spark.createDataFrame([(int(batch_id), lo, hi, n_rows, counts.get("train", 0), counts.get("test", 0),
+                                         None, None, None, None, None, False, "skipped")], CYCLE_SCHEMA)
+        return append_new(report, cycles, ["batch_id"]).where(F.col("batch_id") == int(batch_id))
     record_run(spark, tables_dir, result, batch_id)
     version = result["registered"]["version"]
     _, production = resolve_versions(spark, tables_dir, model_name)
@@ -499,6 +500,24 @@ def retrain_per_batch(spark: SparkSession, tables_dir: str, now: float | None =
                            result["model"].prediction().alias("pred_challenger"))
         decision = boot.compare_versions(both).first().asDict()
     evaluation.record_decision(spark, tables_dir, decision)
-    return spark.createDataFrame([(batch_id, lo, hi, n_rows, result["n_train"], result["n_test"], version,
-                                   decision["champion"], decision["challenger_mse"], decision["champion_mse"],
-                                   decision["p_value"], bool(decision["promoted"]), "trained")], CYCLE_SCHEMA)
+    report = spark.createDataFrame([(int(batch_id), lo, hi, n_rows, result["n_train"], result["n_test"], version,
+                                     decision["champion"], decision["challenger_mse"], decision["champion_mse"],
+                                     decision["p_value"], bool(decision["promoted"]), "trained")], CYCLE_SCHEMA)
+    return append_new(report, cycles, ["batch_id"]).where(F.col("batch_id") == int(batch_id))
+
+
+def retrain_per_batch(spark: SparkSession, tables_dir: str, now: float | None = None,
+                      model_name: str = MODEL_NAME) -> DataFrame:
+    """One preparation and training cycle on the next increment.
+
+    Prepares and commits the next increment, then runs the training cycle
+    (`run_cycle`) on its feature rows only: no history, no warm start.
+    """
+    from cabcast.plans import increments
+
+    now = increments.SPAN_END if now is None else now
+    rows = cut_lineage(increments.prepare_features_increment(spark, tables_dir, now))
+    batch = increments.batch_log(spark, tables_dir).where(F.col("status") == "committed").agg(
+        F.max(F.struct("batch_id", "lo", "hi")).alias("b")).first()["b"]
+    return run_cycle(spark, tables_dir, rows, int(batch["batch_id"]), float(batch["lo"]), float(batch["hi"]),
+                     model_name)
