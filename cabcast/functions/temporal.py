@@ -50,11 +50,6 @@ def sunday_first_weekday(ts: str | Column) -> Column:
     return F.dayofweek(utc_date(ts)).cast("int")
 
 
-def hour_start(ts: str | Column) -> Column:
-    """Start of the UTC hour holding an epoch-seconds value, as epoch seconds."""
-    return F.floor(_col(ts) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR
-
-
 def cyclic_pair(value: str | Column, period: float) -> tuple[Column, Column]:
     """Cosine and sine of the angle 2*pi*value/period."""
     angle = _col(value).cast("double") * F.lit(2 * math.pi / period)

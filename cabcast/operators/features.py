@@ -65,11 +65,6 @@ def learn_levels(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> dict[str,
     return levels
 
 
-def levels_frame(spark, levels: Mapping[str, Sequence[str]]) -> DataFrame:
-    rows = [(c, list(lv), len(lv)) for c, lv in levels.items()]
-    return spark.createDataFrame(rows, "column STRING, levels ARRAY<STRING>, n_levels INT")
-
-
 def indicator_columns(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
     """One 0/1 double per (column, level), named 'column=level'; null and unseen give 0."""
     out = {}

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.config import CATEGORICAL, MODEL_HOUR_PERIOD, MODEL_WEEKDAY_PERIOD, NUMERIC, TARGET
+from cabcast.config import MODEL_HOUR_PERIOD, MODEL_WEEKDAY_PERIOD, NUMERIC, TARGET
 from cabcast.operators.features import cyclic_columns
 
 PENALTIES = ("l1", "l2", "elasticnet")
@@ -354,16 +354,3 @@ def fit_fare_model(model_rows: DataFrame, levels: Mapping[str, Sequence[str]], a
     fit = fit_moments(mom, alpha, penalty_ratio(penalty, l1_ratio), shift)
     params = {"alpha": alpha, "penalty": penalty, "l1_ratio": l1_ratio, "max_iter": max_iter}
     return model_from_fit(fit, numeric, levels, params)
-
-
-def one_feature_fit(df: DataFrame, x: str, y: str, alpha: float, rho: float) -> tuple[Column, Column]:
-    """Closed-form (slope, intercept) of the penalised fit on one unscaled input, as aggregates.
-
-    w = soft(cov(x, y), alpha*rho) / (var(x) + alpha*(1 - rho)), b = mean(y) - w*mean(x).
-    """
-    cov = F.covar_pop(x, y)
-    soft = F.signum(cov) * F.greatest(F.abs(cov) - F.lit(alpha * rho), F.lit(0.0))
-    denom = F.var_pop(x) + F.lit(alpha * (1.0 - rho))
-    w = F.when(denom > 0, soft / denom).otherwise(F.lit(0.0))
-    b = F.avg(y) - w * F.avg(x)
-    return w, b

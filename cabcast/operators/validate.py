@@ -41,13 +41,6 @@ def with_reason(df: DataFrame, checks) -> DataFrame:
     return df.distinct().withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with their reason), each row once."""
-    clean = checked.where(F.col("valid")).drop("valid", "reason")
-    quarantine = checked.where(~F.col("valid")).drop("valid")
-    return clean, quarantine
-
-
 def write_checked(checked: DataFrame, path: str) -> tuple[str, str]:
     """Write clean and quarantined rows in one pass; return (clean path, quarantine path).
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabcast.config import MODEL_NAME
 from cabcast.operators import registry, tuning

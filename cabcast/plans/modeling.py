@@ -139,10 +139,6 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.assemble_features(rows, feat.scaling_stats(rows, NUMERIC), feat.learn_levels(rows))
 
 
-def label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prep.label_projection(features(spark, tables_dir))
-
-
 def linear_regression(spark: SparkSession, tables_dir: str, alpha: float = ONE_FEATURE_ALPHA) -> DataFrame:
     """Penalised fit of price on distance for each penalty kind, from one aggregate pass.
 
