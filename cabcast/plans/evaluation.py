@@ -285,3 +285,14 @@ def record_decision(spark: SparkSession, tables_dir: str, decision, path: str |
             & (F.col("challenger_version") == int(decision["challenger"]))).limit(1).count():
         return
     row.write.mode("append").parquet(path)
+
+
+def model_stages(spark: SparkSession, tables_dir: str, decisions_path: str | None = None) -> DataFrame:
+    """Stage of every version after all decisions, the recorded ones and those appended here.
+
+    A promoted challenger becomes 'Production' and the version before it
+    'Archived', as `promotion_history` derives from the decision order.
+    """
+    from cabcast.plans.modeling import registered_versions
+    return registry.promotion_history(registered_versions(spark, tables_dir),
+                                      decisions_table(spark, tables_dir, decisions_path))

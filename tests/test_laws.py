@@ -207,3 +207,18 @@ def test_increment_replay_keeps_smallest_batch(spark, data_root):
     out = I.replay_increments(spark, _dir(data_root, "odd"))
     assert out.count() == out.select("ride_id").distinct().count()
     assert set(MEANS) <= set(out.columns)
+
+
+def test_promotion_moves_production(spark, data_root, tmp_path):
+    tables = _dir(data_root, "sf0.01")
+    path = str(tmp_path / "decisions")
+    champion, challenger = E.compared_pair(spark, tables)
+    decision = E.evaluate_and_promote(spark, tables, decisions_path=path).first()
+    assert (decision["champion"], decision["challenger"]) == (champion, challenger)
+    stages = {r["version"]: r["stage"] for r in E.model_stages(spark, tables, path).collect()}
+    production = [v for v, s in stages.items() if s == "Production"]
+    assert len(production) == 1
+    if decision["promoted"]:
+        assert production == [challenger]
+    E.evaluate_and_promote(spark, tables, decisions_path=path)
+    assert spark.read.parquet(path).count() == 1
