@@ -8,7 +8,7 @@ aggregate per replicate before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcast.config import MODEL_NAME
@@ -296,3 +296,32 @@ def model_stages(spark: SparkSession, tables_dir: str, decisions_path: str | Non
     from cabcast.plans.modeling import registered_versions
     return registry.promotion_history(registered_versions(spark, tables_dir),
                                       decisions_table(spark, tables_dir, decisions_path))
+
+
+def version_drift_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version's daily error per pickup zone and its change since the version's previous scoring day there.
+
+    Daily errors are a partial aggregate per (version, zone, date); the change
+    is a lag over each (version, zone) series, whose length is the number of
+    scoring days, not the number of predictions.
+    """
+    p = pairs(spark, tables_dir, ride_cols=("price", "source"),
+              prediction_cols=("prediction_id", "model_name", "version", "prediction", "scored_at"))
+    p = p.withColumn("date", temporal.date_key(F.unix_micros("scored_at") / F.lit(1e6)))
+    daily = p.groupBy("model_name", "version", "source", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(metrics.squared_error()).alias("mse"))
+    w = Window.partitionBy("model_name", "version", "source").orderBy("date")
+    return daily.select("model_name", "version", "source", "date", "n", "mse",
+                        F.lag("date").over(w).alias("previous_date"),
+                        (F.col("mse") - F.lag("mse").over(w)).alias("mse_change"))
+
+
+VERSION_DRIFT_BY_ZONE_SQL = f"""
+WITH d AS (SELECT model_name, version, source, strftime(timezone('UTC', scored_at), '%Y-%m-%d') AS date,
+                  count(*) AS n, avg(se) AS mse
+           FROM ({PAIRS_SQL}) GROUP BY 1, 2, 3, 4)
+SELECT model_name, version, source, date, n, mse,
+       lag(date) OVER (PARTITION BY model_name, version, source ORDER BY date) AS previous_date,
+       mse - lag(mse) OVER (PARTITION BY model_name, version, source ORDER BY date) AS mse_change
+FROM d
+"""

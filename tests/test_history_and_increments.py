@@ -18,6 +18,7 @@ CASES = [
     (E.residual_by_hour, E.RESIDUAL_BY_HOUR_SQL),
     (E.daily_version_mse, E.DAILY_VERSION_MSE_SQL),
     (E.run_metrics_table, E.RUN_METRICS_TABLE_SQL),
+    (E.version_drift_by_zone, E.VERSION_DRIFT_BY_ZONE_SQL),
     (H.resolve_model_versions, H.RESOLVE_MODEL_VERSIONS_SQL),
     (H.promotion_history, H.PROMOTION_HISTORY_SQL),
     (H.production_version_asof, H.PRODUCTION_VERSION_ASOF_SQL),
