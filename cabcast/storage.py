@@ -23,21 +23,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+# Folders made for local sessions that name none, one per application, so
+# every job of the application finds the tables the others wrote.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     A cluster names it in `spark.checkpoint.dir`. A local session without one
-    gets a fresh temporary folder; a cluster session without one is an error,
-    since a machine-local folder is not visible to every executor.
+    gets a temporary folder of its own, the same for the whole application;
+    a cluster session without one is an error, since a machine-local folder
+    is not visible to every executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="cabcast-")
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="cabcast-")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 
