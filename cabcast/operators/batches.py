@@ -13,13 +13,12 @@ is small, so adaptive execution can broadcast it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.config import INITIAL_MARK, MEANS
 from cabcast.functions.temporal import SECONDS_PER_HOUR, day_of_week
 from cabcast.operators.joins import broadcast_if_bounded
-from cabcast.operators.metrics import dedupe_within
 from cabcast.operators.prepare import hourly_average, with_hour_key
 
 COMMITTED = "committed"
@@ -124,6 +123,9 @@ def replay_increments(rides: DataFrame, readings: DataFrame, batch_log: DataFram
         rk["ride_id"], rk["destination"], rk["source"], rk["cab_type"], rk["name"], rk["distance"],
         rk["hour"], day_of_week(rk["time_stamp"]).alias("dayofweek"), *[hk[m] for m in MEANS], rk["price"],
         rk["batch_id"])
-    ranked = dedupe_within(joined, "ride_id").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("ride_id").orderBy("batch_id")))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    # the smallest batch per ride, as a partial aggregate (no sort): the min of
+    # a struct led by batch_id; copies of a ride give equal structs
+    cols = [c for c in joined.columns if c != "ride_id"]
+    first = F.min(F.struct("batch_id", *[c for c in cols if c != "batch_id"])).alias("_first")
+    kept = joined.groupBy("ride_id").agg(first)
+    return kept.select("ride_id", *[F.col(f"_first.{c}").alias(c) for c in cols])
