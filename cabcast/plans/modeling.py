@@ -365,7 +365,7 @@ def train_fare_model(spark: SparkSession, tables_dir: str, batch_id: int = 1, n_
                                  TRAIN_SCHEMA)
 
 
-def least_squares_reference(snapshot: DataFrame) -> float | None:
+def least_squares_test_mse(snapshot: DataFrame) -> float | None:
     """Test MSE of an unpenalised least-squares fit on the same design (for quality checks)."""
     train = snapshot.where(F.col("split") == "train")
     test = snapshot.where(F.col("split") == "test")

@@ -199,7 +199,7 @@ def test_training_beats_least_squares_bound(spark, data_root):
     snapshot = M.cut_lineage(M.model_rows(spark, tables).withColumn("split", P.split_column()))
     result = M.train_on_snapshot(spark, tables, snapshot, 1, n_trials=30, register=False)
     assert result is not None
-    assert result["mse"] <= 1.05 * M.least_squares_reference(snapshot)
+    assert result["mse"] <= 1.05 * M.least_squares_test_mse(snapshot)
     assert result["n_train"] + result["n_test"] == snapshot.count()
 
 

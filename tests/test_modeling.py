@@ -47,7 +47,7 @@ def test_full_model_matches_numpy(spark, data_root, penalty, rho):
     x, y, levels = _dense_design(spark, tables)
     alpha = 0.05
     model = M.fit_model_rows(M.model_rows(spark, tables), alpha, penalty, rho, levels=levels)
-    # reference: proximal gradient on the dense design, run to convergence
+    # independent solution: proximal gradient on the dense design, run to convergence
     n, p = x.shape
     xm, ym = x.mean(0), y.mean()
     xc, yc = x - xm, y - ym
