@@ -136,3 +136,39 @@ def run_metrics(versions: DataFrame, pairs: DataFrame) -> DataFrame:
     return runs.join(metrics, ["model_name", "version"], "left").select(
         "run_id", "model_name", "version", "batch_id", "alpha", "max_iter", "penalty", "l1_ratio",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "r2_score", "mse")
+
+
+def retrain_cycles(committed: DataFrame, versions: DataFrame, trials: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per committed increment and training run: what the cycle did after the commit.
+
+    Every committed batch is kept; its runs are the versions recorded with its
+    batch_id (none when training never ran for it). Each run gets its number
+    of tuning trials, and its version the latest decision on it. `outcome` is
+    'no run', 'not registered' (a run without a version), 'no decision',
+    'promoted' or 'kept production'. All joins are equi-joins on keys that
+    grow with the number of cycles; the trial count is a partial aggregate
+    before its shuffle, so a run with very many trials is one row per task.
+    """
+    runs = versions.select("batch_id", "run_id", "model_name", F.col("version").cast("int").alias("version"),
+                           "created_at")
+    counts = trials.select("run_id", "trial").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("trials"))
+    latest = F.max(F.struct("seq", "decided_at", "promoted")).alias("d")
+    decided = (distinct_decisions(decisions).groupBy("model_name", F.col("challenger_version").cast("int").alias("version"))
+               .agg(latest).select("model_name", "version", "d.decided_at", "d.promoted"))
+    out = (committed.join(runs, "batch_id", "left").join(counts, "run_id", "left")
+           .join(decided, ["model_name", "version"], "left"))
+
+    def seconds(later: str, earlier: str):
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+    outcome = (F.when(F.col("run_id").isNull(), F.lit("no run"))
+               .when(F.col("version").isNull(), F.lit("not registered"))
+               .when(F.col("promoted").isNull(), F.lit("no decision"))
+               .when(F.col("promoted"), F.lit("promoted"))
+               .otherwise(F.lit("kept production")))
+    return out.select(
+        "batch_id", "lo", "hi", "committed_at", "run_id", "version",
+        F.coalesce(F.col("trials"), F.lit(0)).cast("bigint").alias("trials"),
+        "created_at", seconds("created_at", "committed_at").alias("train_seconds"),
+        "decided_at", seconds("decided_at", "created_at").alias("decide_seconds"),
+        "promoted", outcome.alias("outcome"))

@@ -1,10 +1,11 @@
-"""Model history jobs: versions, stages, production spans, parameters and best trials."""
+"""Model history jobs: versions, stages, production spans, parameters, best trials and retraining cycles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcast.config import MODEL_NAME
+from cabcast.operators import batches as B
 from cabcast.operators import registry, tuning
 from cabcast.storage import read_table
 
@@ -83,3 +84,33 @@ BEST_TRIAL_SQL = """
 SELECT run_id, trial, alpha, max_iter, penalty, l1_ratio, score FROM tuning_trials WHERE score IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY score DESC, trial) = 1
 """
+
+
+def retrain_cycle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed increment: its training run, trials, version, decision and how long each step took."""
+    return registry.retrain_cycles(B.committed_batches(read_table(spark, tables_dir, "batch_log")),
+                                   read_table(spark, tables_dir, "model_versions"),
+                                   read_table(spark, tables_dir, "tuning_trials"),
+                                   read_table(spark, tables_dir, "promotion_events"))
+
+
+RETRAIN_CYCLE_REPORT_SQL = """
+WITH c AS (SELECT batch_id, arg_min(lo, attempt) AS lo, arg_min(hi, attempt) AS hi,
+                  arg_min(logged_at, attempt) AS committed_at
+           FROM batch_log WHERE status = 'committed' GROUP BY batch_id),
+t AS (SELECT run_id, count(DISTINCT trial) AS trials FROM tuning_trials GROUP BY run_id),
+d AS (SELECT model_name, CAST(challenger_version AS INTEGER) AS version, arg_max(decided_at, seq) AS decided_at,
+             arg_max(promoted, seq) AS promoted
+      FROM (SELECT DISTINCT * FROM promotion_events) GROUP BY 1, 2),
+j AS (SELECT c.*, v.run_id, CAST(v.version AS INTEGER) AS version, v.created_at, v.model_name
+      FROM c LEFT JOIN model_versions v ON c.batch_id = v.batch_id)
+SELECT j.batch_id, j.lo, j.hi, j.committed_at, j.run_id, j.version, CAST(coalesce(t.trials, 0) AS BIGINT) AS trials,
+       j.created_at, (epoch_us(j.created_at) - epoch_us(j.committed_at)) / 1e6 AS train_seconds,
+       d.decided_at, (epoch_us(d.decided_at) - epoch_us(j.created_at)) / 1e6 AS decide_seconds,
+       d.promoted,
+       CASE WHEN j.run_id IS NULL THEN 'no run' WHEN j.version IS NULL THEN 'not registered'
+            WHEN d.promoted IS NULL THEN 'no decision' WHEN d.promoted THEN 'promoted'
+            ELSE 'kept production' END AS outcome
+FROM j LEFT JOIN t ON j.run_id = t.run_id
+LEFT JOIN d ON j.model_name = d.model_name AND j.version = d.version
+"""

@@ -24,6 +24,7 @@ CASES = [
     (H.production_version_asof, H.PRODUCTION_VERSION_ASOF_SQL),
     (H.run_params, H.RUN_PARAMS_SQL),
     (H.best_trial, H.BEST_TRIAL_SQL),
+    (H.retrain_cycle_report, H.RETRAIN_CYCLE_REPORT_SQL),
     (I.batch_status, I.BATCH_STATUS_SQL),
     (I.latest_snapshot_scan, I.LATEST_SNAPSHOT_SCAN_SQL),
     (I.incremental_extract, I.INCREMENTAL_EXTRACT_SQL),

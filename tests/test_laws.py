@@ -222,3 +222,40 @@ def test_promotion_moves_production(spark, data_root, tmp_path):
         assert production == [challenger]
     E.evaluate_and_promote(spark, tables, decisions_path=path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_retrain_cycles_cover_every_outcome(spark):
+    from datetime import datetime, timezone
+
+    from cabcast.operators import batches as B
+    from cabcast.operators import registry
+
+    def at(minute):
+        return datetime(2026, 3, 2, 0, minute, tzinfo=timezone.utc)
+
+    # made-up log: batch 1 commits twice (copies), 2 commits on its second attempt, 3 only fails
+    log = spark.createDataFrame([
+        (1, 0.0, 900.0, "committed", 1, at(15)), (1, 0.0, 900.0, "committed", 1, at(15)),
+        (2, 900.0, 1800.0, "failed", 1, at(30)), (2, 900.0, 1800.0, "committed", 2, at(31)),
+        (3, 1800.0, 2700.0, "failed", 1, at(45)),
+        (4, 1800.0, 2700.0, "committed", 1, at(46)), (5, 2700.0, 3600.0, "committed", 1, at(50)),
+        (6, 3600.0, 4500.0, "committed", 1, at(55)),
+    ], "batch_id BIGINT, lo DOUBLE, hi DOUBLE, status STRING, attempt INT, logged_at TIMESTAMP")
+    versions = spark.createDataFrame([
+        (11, "m", 1, 1, at(20)), (12, "m", 2, 2, at(33)), (14, "m", None, 4, at(48)), (15, "m", 3, 5, at(52)),
+    ], "run_id BIGINT, model_name STRING, version INT, batch_id BIGINT, created_at TIMESTAMP")
+    trials = spark.createDataFrame([(11, 0), (11, 1), (11, 1), (12, 0), (15, 0)], "run_id BIGINT, trial INT")
+    # version 2 was first kept, then promoted by a later decision; version 3 has none
+    decisions = spark.createDataFrame([
+        (1, "m", 1, 1, True, at(25)), (1, "m", 1, 1, True, at(25)),
+        (2, "m", 2, 2, False, at(35)), (3, "m", 3, 2, True, at(40)),
+    ], "decision_id BIGINT, model_name STRING, seq INT, challenger_version INT, promoted BOOLEAN, decided_at TIMESTAMP")
+    out = registry.retrain_cycles(B.committed_batches(log), versions, trials, decisions)
+    got = {r["batch_id"]: r for r in out.collect()}
+    assert sorted(got) == [1, 2, 4, 5, 6]
+    assert {b: got[b]["outcome"] for b in got} == {
+        1: "promoted", 2: "promoted", 4: "not registered", 5: "no decision", 6: "no run"}
+    assert [got[b]["trials"] for b in sorted(got)] == [2, 1, 0, 1, 0]
+    assert got[1]["train_seconds"] == 300.0 and got[1]["decide_seconds"] == 300.0
+    assert got[2]["committed_at"] == at(31).replace(tzinfo=None) and got[2]["decided_at"] == at(40).replace(tzinfo=None)
+    assert got[2]["decide_seconds"] == 420.0
