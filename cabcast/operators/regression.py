@@ -66,7 +66,10 @@ def moment_matrices(df: DataFrame, numeric: Sequence[str], levels: Mapping[str,
     """A = sum a a' per group, a = [1, r - shift, y - shift_y], r = numerics then indicators.
 
     `shift` (one value per numeric input plus one for the label) centres values
-    near zero before squaring, which keeps the sums well conditioned.
+    near zero before squaring, which keeps the sums well conditioned. Each task
+    emits only the upper triangle of its symmetric sums, and the triangles are
+    added by a distributed aggregate, so the driver receives one triangle per
+    group however many tasks ran.
     """
     n_num = len(numeric)
     sizes = [len(lv) for lv in levels.values()]
@@ -74,6 +77,7 @@ def moment_matrices(df: DataFrame, numeric: Sequence[str], levels: Mapping[str,
     dim = p + 2
     offsets = np.cumsum([n_num] + sizes[:-1]).tolist() if sizes else []
     sh = np.zeros(n_num + 1) if shift is None else np.asarray(shift, dtype=float)
+    upper = np.triu_indices(dim)
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[int, np.ndarray] = {}
@@ -97,15 +101,20 @@ def moment_matrices(df: DataFrame, numeric: Sequence[str], levels: Mapping[str,
                 key = int(gv)
                 acc[key] = acc[key] + prod if key in acc else prod
         for key, mat in acc.items():
-            yield pd.DataFrame({"g": [key], "m": [mat.ravel().tolist()]})
+            yield pd.DataFrame({"g": [key], "m": [mat[upper].tolist()]})
 
     parts = _design_inputs(df, numeric, levels, label, group).mapInPandas(
         per_task, "g INT, m ARRAY<DOUBLE>")
     summed = parts.select("g", F.posexplode("m").alias("pos", "v")).groupBy("g", "pos").agg(F.sum("v").alias("v"))
-    out: dict[int, np.ndarray] = {}
+    tri: dict[int, np.ndarray] = {}
     for r in summed.collect():
-        out.setdefault(r["g"], np.zeros(dim * dim))[r["pos"]] = r["v"]
-    return {g: v.reshape(dim, dim) for g, v in out.items()}
+        tri.setdefault(r["g"], np.zeros(len(upper[0])))[r["pos"]] = r["v"]
+    out = {}
+    for g, v in tri.items():
+        mat = np.zeros((dim, dim))
+        mat[upper] = v
+        out[g] = mat + np.triu(mat, 1).T
+    return out
 
 
 # ---------------------------------------------------------------------------

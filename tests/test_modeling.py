@@ -105,3 +105,23 @@ def test_search_scores_equal_cross_validation(spark, data_root):
         folds = M.cross_validate(spark, tables, t["alpha"], t["penalty"], t["l1_ratio"]).collect()
         score = float(np.mean([-r["mse"] for r in folds]))
         assert abs(score - t["score"]) <= 1e-4 * abs(score)
+
+
+def test_levels_are_sorted_and_bounded(spark, monkeypatch):
+    rows = spark.createDataFrame([("b", "x"), ("a", None), ("c", "x"), ("a", "y"), ("é", "x")], "u STRING, v STRING")
+    assert feat.learn_levels(rows, ["u", "v"]) == {"u": ["a", "b", "c", "é"], "v": ["x", "y"]}
+    monkeypatch.setattr(feat, "MAX_LEVELS", 3)
+    with pytest.raises(ValueError, match="'u' has 4 levels"):
+        feat.learn_levels(rows, ["u", "v"])
+
+
+def test_moment_triangles_rebuild_the_full_sums(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(40, 2))
+    y = x @ [1.5, -2.0] + rng.normal(size=40)
+    cats = rng.choice(["p", "q", "r"], size=40)
+    rows = spark.createDataFrame([(float(a), float(b), str(c), float(t)) for (a, b), c, t in zip(x, cats, y)],
+                                 "n1 DOUBLE, n2 DOUBLE, k STRING, price DOUBLE").repartition(4)
+    mats = reg.moment_matrices(rows, ["n1", "n2"], {"k": ["p", "q", "r"]})
+    design = np.column_stack([np.ones(40), x, (cats[:, None] == np.array(["p", "q", "r"])).astype(float), y])
+    np.testing.assert_allclose(mats[0], design.T @ design, rtol=1e-12, atol=1e-9)
