@@ -142,15 +142,22 @@ TRIALS_SCHEMA = "trial INT, alpha DOUBLE, max_iter INT, penalty STRING, l1_ratio
 def search(spark: SparkSession, moms, shift, n_trials: int = 30, seed: int = 42, k: int = 5) -> DataFrame:
     """Score the sampled candidates by cross-validation, in parallel tasks.
 
-    Each task receives the candidates of its partition and the fold moment
-    matrices (a few thousand numbers, independent of the row count) and
-    solves its candidates' k fits. The scored trials are collected once, so
-    later uses do not solve again.
+    Each candidate is its own partition, so the scheduler hands candidates to
+    free cores as they finish and a few slow (small L1) solves do not queue
+    behind each other in one task. Each task receives the fold moment matrices
+    (a few thousand numbers, independent of the row count) and solves its
+    candidate's k fits. The scored trials are collected once, so later uses do
+    not solve again.
     """
     cands = sample_candidates(n_trials, seed)
-    frame = spark.createDataFrame(
-        [(c["trial"], c["alpha"], c["max_iter"], c["penalty"], c["l1_ratio"]) for c in cands],
-        "trial INT, alpha DOUBLE, max_iter INT, penalty STRING, l1_ratio DOUBLE")
+    if not cands:
+        return spark.createDataFrame([], TRIALS_SCHEMA)
+    params = F.create_map(*[x for c in cands for x in (F.lit(c["trial"]), F.struct(
+        F.lit(c["alpha"]).alias("alpha"), F.lit(c["max_iter"]).alias("max_iter"),
+        F.lit(c["penalty"]).alias("penalty"), F.lit(c["l1_ratio"]).alias("l1_ratio")))])
+    frame = spark.range(0, len(cands), 1, numPartitions=len(cands)).select(
+        F.col("id").cast("int").alias("trial"), F.element_at(params, F.col("id").cast("int")).alias("c"),
+    ).select("trial", "c.alpha", "c.max_iter", "c.penalty", "c.l1_ratio")
 
     def score(batches):
         for b in batches:
@@ -158,8 +165,7 @@ def search(spark: SparkSession, moms, shift, n_trials: int = 30, seed: int = 42,
                       for a, p, r in zip(b["alpha"], b["penalty"], b["l1_ratio"])]
             yield b.assign(score=scores)
 
-    parts = max(1, min(len(cands), spark.sparkContext.defaultParallelism))
-    rows = frame.repartition(parts, "trial").mapInPandas(score, TRIALS_SCHEMA).collect()
+    rows = frame.mapInPandas(score, TRIALS_SCHEMA).collect()
     rows = sorted((tuple(r) for r in rows), key=lambda r: r[0])
     return spark.createDataFrame(rows, TRIALS_SCHEMA)
 
