@@ -14,14 +14,34 @@ from pyspark.sql import functions as F
 _TWO_53 = float(2**53)
 
 
-def uniform(purpose: str, seed: int, *keys: str | Column) -> Column:
-    """Uniform [0, 1) double determined by (purpose, seed, keys)."""
+def key_hash(purpose: str, seed: int, *keys: str | Column) -> Column:
+    """64-bit hash of (purpose, seed, keys)."""
     cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    h = F.xxhash64(F.lit(f"{purpose}:{seed}"), *cols)
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *cols)
+
+
+def unit_interval(h: Column) -> Column:
+    """Uniform [0, 1) double from a 64-bit hash."""
     # keep the low 53 bits so the quotient is an exact double below 1
     return F.pmod(h, F.lit(2**53)).cast("double") / F.lit(_TWO_53)
 
 
+def uniform(purpose: str, seed: int, *keys: str | Column) -> Column:
+    """Uniform [0, 1) double determined by (purpose, seed, keys)."""
+    return unit_interval(key_hash(purpose, seed, *keys))
+
+
+def uniform_given(h: str | Column, *keys: str | Column) -> Column:
+    """Uniform [0, 1) double from a precomputed key hash and further keys.
+
+    When one row expands into many (a pair into its bootstrap replicates),
+    hashing the row's keys once and only (hash, replicate) per expanded row
+    keeps the per-row work to one 64-bit hash.
+    """
+    cols = [F.col(k) if isinstance(k, str) else k for k in (h, *keys)]
+    return unit_interval(F.xxhash64(*cols))
+
+
 def md5_uniform(purpose: str, seed: int, key: str | Column) -> Column:
     """Uniform [0, 1) double from the first 32 bits of md5('purpose:seed:key').
 

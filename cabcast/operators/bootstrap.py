@@ -8,6 +8,11 @@ same pass: each pair expands to its replicates inside the task and a partial
 aggregate per replicate collapses them before a shuffle of replicates x tasks
 rows. Replicates have n pairs on average rather than exactly; the weighted
 mean divides by the drawn total.
+
+The expansion multiplies the rows by the number of replicates, so the pairs
+are first hash-partitioned over all cores: a shuffle of n narrow rows that
+keeps an input held in few partitions from putting the whole expansion in a
+few tasks. The hash of a pair's keys is computed once, before it expands.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.functions.hashing import uniform
+from cabcast.functions.hashing import key_hash, uniform_given
 from cabcast.functions.stats import poisson1, t_test_p_value
 from cabcast.operators.metrics import squared_error
 
@@ -29,11 +34,26 @@ def resample_weights(pairs: DataFrame, id_col: str, replicates: int = 500, seed:
     `salt` columns (for example the model and version) enter the hash, so the
     draws of different groups are independent.
     """
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    expanded = pairs.select("*", rep)
-    keys = [*[F.col(c) for c in salt], F.col("replicate"), F.col(id_col)]
-    weighted = expanded.withColumn("weight", poisson1(uniform("bootstrap", seed, *keys)).cast("int"))
-    return weighted.where(F.col("weight") > 0)
+    spread = spread_pairs(pairs, [*salt, id_col]).withColumn(
+        "_pair_hash", key_hash("bootstrap", seed, *salt, id_col))
+    expanded = spread.select("*", _replicates(replicates))
+    weighted = expanded.withColumn("weight", poisson1(uniform_given("_pair_hash", "replicate")).cast("int"))
+    return weighted.where(F.col("weight") > 0).drop("_pair_hash")
+
+
+def spread_pairs(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Hash-partition rows about to expand over the session's cores.
+
+    The partition count is explicit, so adaptive execution does not coalesce
+    the (small) pre-expansion shuffle back into a few partitions; the hash of
+    the row keys makes the placement deterministic on retry.
+    """
+    parts = max(1, pairs.sparkSession.sparkContext.defaultParallelism)
+    return pairs.repartition(parts, *[F.col(c) for c in cols])
+
+
+def _replicates(replicates: int):
+    return F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
 
 
 def bootstrap_mse(pairs: DataFrame, id_col: str = "prediction_id", by: Sequence[str] = (),
@@ -85,16 +105,19 @@ def compare_versions(pairs: DataFrame, champion_col: str = "champion", challenge
     """
     keys = list(keys)
     base = pairs.select(*keys, id_col, "price", "pred_champion", "pred_challenger")
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    ex = base.select("*", rep)
-    key_cols = [F.col(c) for c in keys]
-    w_ch = poisson1(uniform("bootstrap-champion", seed, *key_cols, F.col("replicate"), F.col(id_col)))
-    w_cl = poisson1(uniform("bootstrap-challenger", seed, *key_cols, F.col("replicate"), F.col(id_col)))
     e_ch = squared_error("price", "pred_champion")
     e_cl = squared_error("price", "pred_challenger")
+    hashed = spread_pairs(base, [*keys, id_col]).select(
+        *keys, e_ch.alias("e_ch"), e_cl.alias("e_cl"),
+        key_hash("bootstrap-champion", seed, *keys, id_col).alias("h_ch"),
+        key_hash("bootstrap-challenger", seed, *keys, id_col).alias("h_cl"))
+    ex = hashed.select("*", _replicates(replicates)).select(
+        *keys, "replicate", "e_ch", "e_cl",
+        poisson1(uniform_given("h_ch", "replicate")).alias("w_ch"),
+        poisson1(uniform_given("h_cl", "replicate")).alias("w_cl"))
     per_rep = ex.groupBy(*keys, "replicate").agg(
-        (F.sum(w_ch * e_ch) / F.sum(w_ch)).alias("mse_champion"),
-        (F.sum(w_cl * e_cl) / F.sum(w_cl)).alias("mse_challenger"),
+        (F.sum(F.col("w_ch") * F.col("e_ch")) / F.sum("w_ch")).alias("mse_champion"),
+        (F.sum(F.col("w_cl") * F.col("e_cl")) / F.sum("w_cl")).alias("mse_challenger"),
     )
     stats = per_rep.groupBy(*keys).agg(
         F.count("mse_challenger").alias("n_a"), F.avg("mse_challenger").alias("mean_a"),
