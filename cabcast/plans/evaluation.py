@@ -87,6 +87,26 @@ FROM ({PAIRS_SQL}) WHERE time_stamp IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def residual_by_surge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean residual and squared error per model version and surge multiplier.
+
+    The fare model has no surge input, so a positive mean residual that grows
+    with the multiplier shows how much of the error surge pricing explains.
+    """
+    p = pairs(spark, tables_dir, ride_cols=("price", "surge_multiplier"))
+    return metrics.residual_stats_by(p, ["model_name", "version", "surge_multiplier"])
+
+
+RESIDUAL_BY_SURGE_SQL = """
+SELECT p.model_name, CAST(p.version AS INTEGER) AS version, r.surge_multiplier, count(*) AS n,
+       avg(r.price - p.prediction) AS mean_residual, avg((r.price - p.prediction) * (r.price - p.prediction)) AS mse
+FROM (SELECT DISTINCT ride_id, prediction_id, model_name, version, prediction FROM fare_predictions) p
+JOIN (SELECT DISTINCT ride_id, surge_multiplier, price FROM ride_records WHERE price IS NOT NULL) r
+  ON p.ride_id = r.ride_id
+GROUP BY 1, 2, 3
+"""
+
+
 def daily_version_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model version's fare error per UTC date of scoring."""
     p = pairs(spark, tables_dir, prediction_cols=("prediction_id", "model_name", "version", "prediction", "scored_at"))

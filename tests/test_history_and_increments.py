@@ -16,6 +16,7 @@ CASES = [
     (E.mse_by_product, E.MSE_BY_PRODUCT_SQL),
     (E.r2_by_zone, E.R2_BY_ZONE_SQL),
     (E.residual_by_hour, E.RESIDUAL_BY_HOUR_SQL),
+    (E.residual_by_surge, E.RESIDUAL_BY_SURGE_SQL),
     (E.daily_version_mse, E.DAILY_VERSION_MSE_SQL),
     (E.run_metrics_table, E.RUN_METRICS_TABLE_SQL),
     (E.version_drift_by_zone, E.VERSION_DRIFT_BY_ZONE_SQL),
