@@ -259,3 +259,16 @@ def test_retrain_cycles_cover_every_outcome(spark):
     assert got[1]["train_seconds"] == 300.0 and got[1]["decide_seconds"] == 300.0
     assert got[2]["committed_at"] == at(31).replace(tzinfo=None) and got[2]["decided_at"] == at(40).replace(tzinfo=None)
     assert got[2]["decide_seconds"] == 420.0
+
+
+def test_bootstrap_weights_ignore_partitioning(spark):
+    rows = [(i, "m", 1 + i % 2, 10.0 + i, 9.0 + i) for i in range(300)]
+    frame = spark.createDataFrame(rows, "prediction_id BIGINT, model_name STRING, version INT, price DOUBLE, prediction DOUBLE")
+
+    def weights(df):
+        w = boot.resample_weights(df, "prediction_id", replicates=20, seed=3, salt=("model_name", "version"))
+        return sorted(tuple(r) for r in w.select("replicate", "prediction_id", "weight").collect())
+
+    one = weights(frame.coalesce(1))
+    assert one == weights(frame.repartition(7)) == weights(frame.orderBy(F.desc("prediction_id")).repartition(3))
+    assert abs(sum(r[2] for r in one) / (20 * 300) - 1.0) < 0.1
