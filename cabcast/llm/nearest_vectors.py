@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcast.llm.similar_vectors import unit_vectors
+from cabcast.llm.similar_vectors import component_type, to_bytes, to_units
 from cabcast.llm.tables import stored
 
 DEGREE = 16
@@ -88,24 +88,24 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, list_row
     same. Null, empty, zero and non-finite vectors and rows without an id take no part; shorter
     vectors count as padded with zeros.
     """
-    dims = max(vectors.agg(F.max(F.size("embedding"))).first()[0] or 1, 1)
-    to_unit = F.pandas_udf(lambda v: unit_vectors(v, dims), "binary")
-    rows = stored(vectors.where("vec_id is not null").select("vec_id", to_unit("embedding").alias("unit"))
-                  .where("unit is not null").groupBy("vec_id").agg(F.min("unit").alias("unit")), "units")
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()["unit"]
+    kind, dims = component_type(vectors), max(vectors.agg(F.max(F.size("embedding"))).first()[0] or 1, 1)
+    packed = F.pandas_udf(lambda v: to_bytes(v, dims, kind), "binary")
+    rows = stored(vectors.where("vec_id is not null").select("vec_id", packed("embedding").alias("vector"))
+                  .where("vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()["vector"]
     lists = min(max(1, rows.count() // list_rows), max(1, len(sample) // DEGREE))
-    index = ListIndex(np.frombuffer(b"".join(sample), dtype=float).reshape(len(sample), -1), min(lists, len(sample)))
+    index = ListIndex(to_units(sample, kind), min(lists, len(sample)))
 
     def on_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.iloc[at:at + 1024]
-                found, far = index.search(_units(part), max(replicas, 4))
+                found, far = index.search(to_units(part["vector"], kind), max(replicas, 4))
                 take = far[:, :replicas] <= (1 + replica_ratio) * far[:, :1]
                 row, place = np.nonzero(take)
                 yield part.iloc[row].assign(list=found[row, place], own=place == 0)
 
-    postings = stored(rows.mapInPandas(on_lists, "vec_id long, unit binary, list int, own boolean"), "postings")
+    postings = stored(rows.mapInPandas(on_lists, "vec_id long, vector binary, list int, own boolean"), "postings")
     sizes = postings.groupBy("list").agg(F.count("*").alias("rows"), F.count_if("own").alias("own")).toPandas().set_index("list")
     own = sizes["own"].reindex(range(len(index.centroids)), fill_value=0).to_numpy()
 
@@ -113,12 +113,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, list_row
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                found, far = index.within(_units(part), probe_ratio)
+                found, far = index.within(to_units(part["vector"], kind), probe_ratio)
                 held = np.cumsum(own[found], axis=1) - own[found]
                 row, place = np.nonzero((far <= (1 + probe_ratio) * far[:, :1]) | (held <= k))
                 yield part.iloc[row].assign(list=found[row, place])
 
-    probes = stored(rows.where(queries).mapInPandas(to_probe, "vec_id long, unit binary, list int"), "probes")
+    probes = stored(rows.where(queries).mapInPandas(to_probe, "vec_id long, vector binary, list int"), "probes")
     asked = probes.groupBy("list").agg(F.count("*").alias("asked"))
     # One row per list, of which the sample bounds the number.
     blocks = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")).join(asked, "list")
@@ -128,12 +128,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, list_row
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1))
         return [F.pmod(F.xxhash64("vec_id"), F.col(own_blocks)).alias(own_blocks[:-1]), every.alias(other_blocks[:-1])]
 
-    both = (postings.join(blocks, "list").select("list", "vec_id", "unit", F.lit(False).alias("asks"), *spread("chunks", "parts"))
-            .unionByName(probes.join(blocks, "list").select("list", "vec_id", "unit", F.lit(True).alias("asks"), *spread("parts", "chunks"))))
+    both = (postings.join(blocks, "list").select("list", "vec_id", "vector", F.lit(False).alias("asks"), *spread("chunks", "parts"))
+            .unionByName(probes.join(blocks, "list").select("list", "vec_id", "vector", F.lit(True).alias("asks"), *spread("parts", "chunks"))))
 
     def best(block: pd.DataFrame) -> pd.DataFrame:
         asks = block["asks"].to_numpy()
-        ids, units = block["vec_id"].to_numpy(), _units(block)
+        ids, units = block["vec_id"].to_numpy(), to_units(block["vector"], kind)
         return nearest_of(ids[asks], units[asks], ids[~asks], units[~asks], k)
 
     first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -142,10 +142,6 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, list_row
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _units(rows: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["unit"]), dtype=float).reshape(len(rows), -1)
-
-
 def nearest_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, units: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's `k` best rows of one block; scores are summed in a fixed order, so equal vectors tie exactly."""
     found = [pd.DataFrame({"query_id": query_ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})]

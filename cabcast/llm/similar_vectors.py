@@ -9,31 +9,43 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from cabcast.llm.components import connected
 from cabcast.llm.tables import FILE, ROW, in_order, placed, with_total_before
 
 HASH_BITS = 64
-BLOCK = 4096
 
 
-def unit_vectors(vectors: pd.Series, dims: int) -> pd.Series:
-    """Vectors scaled to length 1 as bytes of doubles, padded with zeros to `dims`; None for
-    those that are null, zero or hold null or non-finite components."""
+def component_type(vectors: DataFrame, column: str = "embedding") -> type:
+    """NumPy type that holds the column's components exactly."""
+    return np.float32 if isinstance(vectors.schema[column].dataType.elementType, FloatType) else np.float64
+
+
+def to_bytes(vectors: pd.Series, dims: int, kind: type) -> pd.Series:
+    """Vectors as bytes, padded with zeros to `dims`; None for those that are null, zero or
+    hold null or non-finite components."""
     out = []
     for vector in vectors:
-        unit = None
+        padded = None
         if vector is not None and len(vector):
-            padded = np.zeros(dims)
+            padded = np.zeros(dims, dtype=kind)
             padded[:len(vector)] = [np.nan if x is None else x for x in vector] if vector.dtype == object else vector
-            largest = np.abs(padded).max()
-            if np.isfinite(largest) and largest > 0:
-                padded /= largest
-                unit = (padded / np.sqrt((padded * padded).sum())).tobytes()
-        out.append(unit)
+            if not (np.isfinite(padded).all() and padded.any()):
+                padded = None
+        out.append(None if padded is None else padded.tobytes())
     return pd.Series(out, dtype=object)
 
 
+def to_units(vectors: pd.Series, kind: type) -> np.ndarray:
+    """One row of doubles per vector that `to_bytes` wrote, scaled to length 1."""
+    rows = np.frombuffer(b"".join(vectors), dtype=kind).reshape(len(vectors), -1).astype(float)
+    if len(rows):
+        rows /= np.abs(rows).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
+        rows /= np.sqrt((rows * rows).sum(axis=1, keepdims=True))
+    return rows
+
+
 def passes_needed(rows: int, threshold: float, window: int, miss: float) -> int:
     """Passes after which a pair at the threshold was never within the window with probability `miss`.
 
@@ -72,60 +84,59 @@ def link_similar_vectors(vectors: DataFrame, threshold: float = 0.95, window: in
     with nothing; shorter vectors count as padded with zeros. A null id stays null and is
     never a component's id unless the component has no other.
     """
-    dims = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    to_unit = F.pandas_udf(lambda v: unit_vectors(v, max(dims, 1)), "binary")
-    rows = vectors.select("vec_id", to_unit("embedding").alias("unit"))
-    nodes = placed(rows.where("unit is not null").groupBy("unit")
+    kind, dims = component_type(vectors), max(vectors.agg(F.max(F.size("embedding"))).first()[0] or 1, 1)
+    packed = F.pandas_udf(lambda v: to_bytes(v, dims, kind), "binary")
+    rows = vectors.select("vec_id", packed("embedding").alias("vector"))
+    nodes = placed(rows.where("vector is not null").groupBy("vector")
                    .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "vectors")
-    nodes = nodes.select((F.shiftleft(FILE, 32) + F.col(ROW)).alias("node"), "unit", "copies", "first_id")
+    nodes = nodes.select((F.shiftleft(FILE, 32) + F.col(ROW)).alias("node"), "vector", "copies", "first_id")
 
     passes = passes_needed(nodes.count(), threshold, window, miss)
     planes = np.random.default_rng(seed).standard_normal((passes, dims, HASH_BITS))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                units = np.frombuffer(b"".join(batch["unit"]), dtype=float).reshape(len(batch), -1)
-                for number, normals in enumerate(planes):
-                    bits = np.packbits(units @ normals > 0, axis=1)
-                    yield batch.assign(number=number, key=bits.view(">i8")[:, 0].astype(np.int64))
-
-    def compared(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("rank")
-        units = np.frombuffer(b"".join(block["unit"]), dtype=float).reshape(len(block), -1)
-        node, found = block["node"].to_numpy(), []
-        for i in range(0, len(block), window):
-            a, b = np.nonzero(units[i:i + window] @ units[i:i + 2 * window].T >= threshold)
-            found.append((a[a < b] + i, b[a < b] + i))
-        low = smallest_linked(np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found]), len(block))
-        return pd.DataFrame({"a": node, "b": node[low]})[node != node[low]]
-
-    keyed = nodes.select("node", "unit").mapInPandas(hashed, "node long, unit binary, number int, key long")
-    ranked = with_total_before(in_order(keyed, ["number", "key", "node"], "passes"), F.lit(1), "rank")
-    block = F.floor(F.col("rank") / BLOCK)
-    also = F.when((F.col("rank") % BLOCK < window) & (block > 0), F.array(block - 1, block)).otherwise(F.array(block))
-    pairs = (ranked.select("node", "unit", "rank", F.explode(also).alias("block"))
-             .groupBy("block").applyInPandas(compared, "a long, b long"))
+            units = to_units(batch["vector"], kind).reshape(len(batch), dims)
+            for number, normals in enumerate(planes):
+                bits = np.packbits(units @ normals > 0, axis=1)
+                yield batch.assign(number=number, key=bits.view(">i8")[:, 0].astype(np.int64))
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links between sorted rows; the last ones of a batch wait for their next neighbours."""
+        last = None
+        for batch in batches:
+            batch = pd.concat([last, batch[["node", "vector"]]])
+            units, node, found = to_units(batch["vector"], kind), batch["node"].to_numpy(), [(np.zeros(0, int),) * 2]
+            for i in range(0, len(batch), window):
+                a, b = np.nonzero(units[i:i + window] @ units[i:i + 2 * window].T >= threshold)
+                found.append((a[a < b] + i, b[a < b] + i))
+            low = smallest_linked(np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found]), len(batch))
+            yield pd.DataFrame({"a": node, "b": node[low]})[node != node[low]]
+            last = batch.iloc[-window:]
+
+    order = ["number", "key", "node"]
+    pairs = (nodes.select("node", "vector").mapInPandas(hashed, "node long, vector binary, number int, key long")
+             .repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compared, "a long, b long"))
     groups = connected(pairs)
 
-    nodes = (nodes.join(groups, "node", "left").join(_links_within(nodes, groups, threshold), "node", "left"))
+    nodes = (nodes.join(groups, "node", "left").join(_links_within(nodes, groups, threshold, kind), "node", "left"))
     first = nodes.where("root is not null").groupBy("root").agg(F.min("first_id").alias("group_id"))
     nodes = nodes.join(first, "root", "left").select(
-        "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("group_id", "first_id").alias("component"))
-    return (rows.join(nodes, "unit", "left")
+    return (rows.join(nodes, "vector", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
-def _links_within(nodes: DataFrame, groups: DataFrame, threshold: float, size: int = 1024) -> DataFrame:
+def _links_within(nodes: DataFrame, groups: DataFrame, threshold: float, kind: type, size: int = 1024) -> DataFrame:
     """For each node of a group, `links`: how many vectors of other nodes there reach the threshold.
 
     Groups are cut into blocks of `size`, and each pair of blocks is one matrix product in its own task.
     """
     def counted(pair: pd.DataFrame) -> pd.DataFrame:
-        units = np.frombuffer(b"".join(pair["unit"]), dtype=float).reshape(len(pair), -1)
+        units = to_units(pair["vector"], kind)
         left, right = pair["left"].iloc[0], pair["right"].iloc[0]
         copies, block = pair["copies"].to_numpy(), pair["block"].to_numpy()
         links = np.zeros(len(pair), dtype=np.int64)
@@ -137,12 +148,12 @@ def _links_within(nodes: DataFrame, groups: DataFrame, threshold: float, size: i
         links[block == left] = linked @ copies[block == right]
         return pd.DataFrame({"node": pair["node"], "links": links})
 
-    members = in_order(nodes.select("node", "unit", "copies").join(groups, "node"), ["root", "node"], "members")
+    members = in_order(nodes.select("node", "vector", "copies").join(groups, "node"), ["root", "node"], "members")
     members = with_total_before(members, F.lit(1), "rank", ["root"]).withColumn("block", F.floor(F.col("rank") / size))
     blocks = members.groupBy("root").agg(F.max("block").alias("last"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
     return (members.join(blocks, "root").select("*", other.alias("other"))
-            .select("root", "node", "unit", "copies", "block", F.least("block", "other").alias("left"),
+            .select("root", "node", "vector", "copies", "block", F.least("block", "other").alias("left"),
                     F.greatest("block", "other").alias("right"))
             .groupBy("root", "left", "right").applyInPandas(counted, "node long, links long")
             .groupBy("node").agg(F.sum("links").alias("links")))

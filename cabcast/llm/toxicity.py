@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,16 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PREFIXES = (4, 5, 6)
+MOST_COUNTED = 4
 REJECT_AT = 0.7
 
 
-def word_starts(words: Iterable[str]) -> set[str]:
-    """The first 4, 5 and 6 characters of each word, which inflected forms share."""
-    return {word[:n] for word in words for n in PREFIXES if len(word) >= n} | {word for word in words if len(word) < PREFIXES[0]}
+def word_starts(words: set[str]) -> set[str]:
+    """The first 4, 5 and 6 characters of the words, which inflected and compound forms share.
+
+    A start of several words comes again with one space more for each further word, up to
+    MOST_COUNTED of them: one such word may be chance, where several are not.
+    """
+    counts = Counter(word[:n] for word in words for n in PREFIXES if len(word) >= n)
+    return ({start + " " * k for start, count in counts.items() for k in range(min(count, MOST_COUNTED))}
+            | {word for word in words if len(word) < PREFIXES[0]})
 
 
 class PositiveUnlabelledModel:
-    """Logistic model on the presence of word starts, fitted without confirmed clean examples.
+    """Logistic model on the word starts of a text, fitted without confirmed clean examples.
 
     The risk on clean text is estimated as that on unlabelled text less the prior's share of
     toxic text; where that estimate falls below zero, which marks overfitting, the step goes
@@ -29,7 +37,7 @@ class PositiveUnlabelledModel:
     def __init__(self, features: list[str], toxic: np.ndarray, unlabelled: np.ndarray, prior: float,
                  steps: int = 600, rate: float = 0.05, penalty: float = 1e-4):
         self.features = {feature: i for i, feature in enumerate(features)}
-        self.heads = {feature[:PREFIXES[0]] for feature in features}
+        self.heads = {feature[:PREFIXES[0]].rstrip() for feature in features}
         x = np.vstack([toxic, unlabelled]).astype(np.float32)
         known, weights = len(toxic), np.zeros(x.shape[1] + 1)
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
