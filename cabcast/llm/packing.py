@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import heapq
 import os
+import string
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -14,30 +17,74 @@ from tokenizers import Tokenizer
 
 from cabcast.llm.tables import placed, with_total_before
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED = 300_000
+SIGNS = string.punctuation.replace("'", "").encode()
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordEncoder:
+    """Token ids of whole texts from the remembered ids of their words.
+
+    For tokenizers that ignore case, whose tokens never reach across white space and that split
+    words into runs of letters and runs of other signs. Words seen lately stay in memory: when `recent` is full it
+    becomes `older`, and what `older` held is forgotten.
+    """
+
+    def __init__(self, tokenizer: bytes):
+        self.tokenizer = Tokenizer.from_str(tokenizer.decode())
+        self.model = self.tokenizer.model
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def ids(self, text: str | None) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers; none for a null or blank text."""
+        words = (text or "").encode("utf-8", "replace").split()
+        found = list(map(self.recent.get, words))
+        if None in found:
+            new = self._learned({word for word, ids in zip(words, found) if ids is None})
+            found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
+        return b"".join(found)
+
+    def _learned(self, words: set[bytes]) -> dict[bytes, bytes]:
+        known = {word: self.older[word] for word in words if word in self.older}
+        rest = []
+        for word in words - known.keys():
+            letters = word.rstrip(SIGNS)
+            if letters.isalpha():  # ASCII letters only: these and the signs after them need no normalising
+                parts = letters.lower().decode(), word[len(letters):].decode()
+                known[word] = _as_bytes([token.id for part in parts if part for token in self.model.tokenize(part)])
+            else:
+                rest.append(word)
+        encodings = self.tokenizer.encode_batch_fast([word.decode() for word in rest], add_special_tokens=False)
+        known.update((word, _as_bytes(encoding.ids)) for word, encoding in zip(rest, encodings))
+        if len(self.recent) + len(known) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        self.recent.update(known)
+        return known
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: bytes) -> WordEncoder:
+    """One encoder per Python process, so that later tasks find the words of earlier ones."""
+    return WordEncoder(tokenizer)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: bytes, end_id: int = 2, capacity: int = 4096) -> DataFrame:
     """Tokenise each text, append `end_id` and cut the ids into pieces of at most `capacity`.
 
     `docs` has doc_id and text (null: empty). `tokenizer` is the content of a tokenizers JSON
-    file whose tokens never reach across white space, so each word is encoded once and its ids
-    remembered. Returns doc_id, start (ids of the document before the piece), length, ids
-    (little-endian unsigned 32-bit) and doc_tokens.
+    file that suits `WordEncoder`. Returns doc_id, start (ids of the document before the piece),
+    length, ids (little-endian unsigned 32-bit) and doc_tokens.
     """
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, known = Tokenizer.from_str(tokenizer.decode()), {}
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             pieces = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = (text or "").encode("utf-8", "replace").split()
-                new = [word for word in set(words) if word not in known]
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known, new = {}, list(set(words))
-                encodings = model.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(new, encodings))
-                ids = b"".join(map(known.__getitem__, words)) + end
+                ids = encoder.ids(text) + end
                 for start in range(0, len(ids) // 4, capacity):
                     part = ids[4 * start:4 * (start + capacity)]
                     pieces.append((doc_id, start, len(part) // 4, part, len(ids) // 4))
