@@ -4,28 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcast.llm.tables import FILE, ROW, in_order, placed, stored, with_total_before
+from cabcast.llm.tables import in_order, stored, with_total_before
 
 # Weights at the start and the end of training, dealt to the sources in turn; their means are 5, 2 and 1.
 SCHEDULES = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
 MOST_COPIES = 3
+BINS = 512
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def with_words(docs: DataFrame) -> DataFrame:
+    """Add size, the number of words (none in a null text), and draw, a hash that places the document in its source's queue."""
+    return docs.withColumns({"size": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"),
+                             "draw": F.xxhash64("doc_id", "text")})
+
+
 def source_targets(rows: DataFrame, schedules: Sequence[tuple[float, float]], most_copies: int) -> DataFrame:
-    """Per source of `rows` (source, size): number, source_size, start and end weight, and target.
+    """Per source of `rows` (source, size, draw): number, source_size, start and end weight, target and queue.
 
     A linear schedule's integral is the mean of its ends; the targets share the total size by it.
     None exceeds `most_copies` times its source's size: the excess goes to the others by weight.
+    A source's documents queue in BINS bins by their draw; `queue` has the words before each
+    bin's middle.
     """
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("unnamed", F.col("source").isNull())
+    bins = rows.groupBy("source", F.pmod("draw", F.lit(BINS)).cast("int").alias("bin")).agg(F.sum("size").alias("words"))
+    middle = F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words") / 2
+    sizes = (bins.withColumn("middle", middle).groupBy("source")
+             .agg(F.sum("words").alias("source_size"), F.map_from_entries(F.collect_list(F.struct("bin", "middle"))).alias("middles"))
+             .withColumn("unnamed", F.col("source").isNull()))
     sources = with_total_before(in_order(sizes, ["unnamed", "source"], "sources"), F.lit(1), "number")
+    queue = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda bin: F.try_element_at("middles", bin)).alias("queue")
     turn = (F.col("number") % len(schedules)).cast("int")
     start, end = (F.element_at(F.array(*map(F.lit, ends)), turn + 1) for ends in zip(*schedules))
-    sources = stored(sources.select("source", "number", "source_size", start.alias("start"), end.alias("end"))
+    sources = stored(sources.select("source", "number", "source_size", queue, start.alias("start"), end.alias("end"))
                      .withColumn("weight", (F.col("start") + F.col("end")) / 2), "sources")
     most, total, level, before = F.col("source_size") * most_copies, F.sum("source_size"), 0.0, None
     while level != before:  # words per unit of weight, which rises as sources reach their most
@@ -41,47 +55,40 @@ def training_time(part: Column) -> Column:
     return (start + end) * part / (start + F.sqrt(start * start + (end * end - start * start) * part))
 
 
-def planned(rows: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULES, most_copies: int = MOST_COPIES) -> DataFrame:
-    """Add source_size, target and times to `rows` (a placed table with doc_id, source and size).
+def with_times(rows: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+    """Add source_size, target and times to `rows` (source and draw).
 
-    Each source's documents queue in an order drawn from a hash, again and again, until the
-    target is met to within half a document. `times` holds, for each copy taken, the training
-    time from 0 to 1 at which the source's cumulative demand reaches it.
+    A source's queue is taken again and again until its target is met, to within half a bin or
+    half a document, whichever is more. `times` holds, for each copy taken, the training time
+    from 0 to 1 at which the source's cumulative demand reaches it.
     """
-    targets = source_targets(rows, schedules, most_copies)
-    queue = (rows.select("doc_id", "source", "size", F.col(FILE).alias("in_file"), F.col(ROW).alias("in_row"))
-             .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-             .drop("source", "name", "weight").withColumn("draw", F.xxhash64("doc_id", "size")))
-    queue = with_total_before(in_order(queue, ["draw", "doc_id", "size", "in_file", "in_row"], "queue"), F.col("size"), "ahead", ["number"])
-    middle = F.transform(F.sequence(F.lit(0), F.lit(most_copies - 1)),
-                         lambda turn: turn * F.col("source_size") + F.col("ahead") + F.col("size") / 2)
-    taken = F.filter(middle, lambda at: at < F.col("target"))
-    return queue.select("doc_id", "size", "source_size", "target", "in_file", "in_row",
-                        F.transform(taken, lambda at: training_time(at / F.col("target"))).alias("times"))
-
+    middle = F.get("queue", F.pmod("draw", F.lit(BINS)).cast("int"))
+    copies = F.transform(F.sequence(F.lit(0), F.lit(most_copies - 1)), lambda turn: turn * F.col("source_size") + middle)
+    times = F.transform(F.filter(copies, lambda at: at < F.col("target")), lambda at: training_time(at / F.col("target")))
+    return (rows.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+            .withColumn("times", times).select(*rows.columns, "source_size", "target", "times"))
 
-def with_size(docs: DataFrame) -> DataFrame:
-    """Add size, the number of words; a null text has none."""
-    return docs.withColumn("size", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long"))
 
-
-def mix_plan(docs: DataFrame) -> DataFrame:
+def mix_plan(docs: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULES, most_copies: int = MOST_COPIES) -> DataFrame:
     """How much of each document the mix takes: one row per input row.
 
     `docs` has doc_id, text and source; other columns are ignored. Returns doc_id, size,
     source_size, target and taken, words that the mix takes of the document with repeats counted.
     Documents without words add nothing; a null source is a source of its own, the last.
     """
-    rows = placed(with_size(docs.select("doc_id", "text", "source")).select("doc_id", "source", "size"), "mix")
-    return planned(rows).select("doc_id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"))
+    rows = stored(with_words(docs.select("doc_id", "text", "source")).drop("text"), "mix")
+    return with_times(rows, source_targets(rows, schedules, most_copies), most_copies).select(
+        "doc_id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"))
+
 
+def mixed(docs: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULES, most_copies: int = MOST_COPIES) -> DataFrame:
+    """The rows of `docs` in training order, each as often as the mix takes it.
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` in training order, each as often as the mix takes it."""
+    Texts move once, into that order: what places them is one small row per source.
+    """
+    targets = source_targets(with_words(docs.select("doc_id", "text", "source")), schedules, most_copies)
     names = [f"c{i}" for i in range(len(docs.columns))]
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    rows = placed(docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)), F.col("doc_id"), F.col("source"),
-                              words.alias("size")), "mix")
-    copies = planned(rows).select(F.col("in_file").alias(FILE), F.col("in_row").alias(ROW), F.explode("times").alias("time"))
-    ordered = rows.join(copies, [FILE, ROW]).repartitionByRange("time", FILE, ROW).sortWithinPartitions("time", FILE, ROW)
+    rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)), "source", F.xxhash64("doc_id", "text").alias("draw"))
+    copies = with_times(rows, targets, most_copies).select(*names, "draw", F.explode("times").alias("time"))
+    ordered = copies.repartitionByRange("time", "draw").sortWithinPartitions("time", "draw")
     return ordered.select(*(F.col(n).alias(c) for c, n in zip(docs.columns, names)))
