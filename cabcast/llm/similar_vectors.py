@@ -39,7 +39,7 @@ def to_bytes(vectors: pd.Series, dims: int, kind: type) -> pd.Series:
 
 def to_units(vectors: pd.Series, kind: type) -> np.ndarray:
     """One row of doubles per vector that `to_bytes` wrote, scaled to length 1."""
-    rows = np.frombuffer(b"".join(vectors), dtype=kind).reshape(len(vectors), -1).astype(float)
+    rows = np.frombuffer(b"".join(vectors), dtype=kind).reshape(len(vectors), -1 if len(vectors) else 0).astype(float)
     if len(rows):
         rows /= np.abs(rows).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
         rows /= np.sqrt((rows * rows).sum(axis=1, keepdims=True))
