@@ -15,6 +15,7 @@ BITS = 64
 SEED = 42
 BUCKET = 256
 AT_ONCE = 1_000_000
+FILTER_BITS = 2 ** 25
 # Bits of each byte value, most significant first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -115,9 +116,30 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
     Of repeated rows with that id one stays; rows without an id stay, since they can't be told apart.
     """
     groups = stored(group_by_fingerprint(docs, shingle, radius).select("doc_id", "component_id"), "groups")
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
     repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").union(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    marked = stored(groups.where("doc_id <> component_id").select("doc_id").distinct().withColumn("first", F.lit(False))
+                    .union(repeated.withColumn("first", F.lit(True))), "marked")
+    rest, suspects = _split_by_id(docs, marked.select("doc_id"))
+    kept = suspects.join(marked.where("not first"), "doc_id", "left_anti").select(docs.columns)
+    if marked.where("first").isEmpty():
+        return rest.union(kept)
+    once = kept.join(marked.where("first"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rest.union(kept.join(marked.where("first"), "doc_id", "left_anti").select(docs.columns)).union(once.select(docs.columns))
+
+
+def _split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`docs` in two parts, of which only the second can hold any of `ids`; without moving a row.
+
+    The ids' hashes mark places in bitmaps of FILTER_BITS bits together, 4 MB at most, which are
+    broadcast. The more ids there are, the more other rows join the second part.
+    """
+    def place(name: str):
+        return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BITS))
+
+    bitmaps = F.broadcast(ids.select(place("doc_id").alias("place")).groupBy(F.bitmap_bucket_number("place").alias("__bucket"))
+                          .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bitmap")))
+    looked_up = docs.withColumn("__place", place("doc_id")).join(bitmaps, F.bitmap_bucket_number("__place") == F.col("__bucket"), "left")
+    bit = F.bitmap_bit_position("__place")
+    octet = F.conv(F.hex(F.substring("__bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.col("doc_id").isNotNull() & F.coalesce(F.getbit(octet, (bit % 8).cast("int")) == 1, F.lit(False))
+    return looked_up.where(~marked).select(docs.columns), looked_up.where(marked).select(docs.columns)
