@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 
 from cabcast.llm.tables import placed, with_total_before
 
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+AT_ONCE = 500
 SIGNS = string.punctuation.replace("'", "").encode()
 
 
@@ -82,13 +83,14 @@ def tokenised_pieces(docs: DataFrame, tokenizer: bytes, end_id: int = 2, capacit
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            pieces = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.ids(text) + end
-                for start in range(0, len(ids) // 4, capacity):
-                    part = ids[4 * start:4 * (start + capacity)]
-                    pieces.append((doc_id, start, len(part) // 4, part, len(ids) // 4))
-            yield pd.DataFrame(pieces, columns=["doc_id", "start", "length", "ids", "doc_tokens"]).astype({"doc_id": "Int64"})
+            for first in range(0, len(batch), AT_ONCE):
+                pieces, docs = [], batch.iloc[first:first + AT_ONCE]
+                for doc_id, text in zip(docs["doc_id"], docs["text"]):
+                    ids = encoder.ids(text) + end
+                    for start in range(0, len(ids) // 4, capacity):
+                        part = ids[4 * start:4 * (start + capacity)]
+                        pieces.append((doc_id, start, len(part) // 4, part, len(ids) // 4))
+                yield pd.DataFrame(pieces, columns=["doc_id", "start", "length", "ids", "doc_tokens"]).astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(
         encoded, "doc_id long, start long, length long, ids binary, doc_tokens long")
@@ -134,8 +136,8 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     spark = pieces.sparkSession
     rows = placed(pieces, "pieces")
     counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
-    plan = spark.createDataFrame(pd.DataFrame(
-        packing_plan(counts, capacity), columns=["length", "__from", "__to", "__first", "__packs", "__offset"], dtype="int64"))
+    plan = spark.createDataFrame(packing_plan(counts, capacity),
+                                 "length long, __from long, __to long, __first long, __packs long, __offset long")
     return (with_total_before(rows, F.lit(1), "__rank", ["length"]).join(F.broadcast(plan), "length").where("__rank >= __from and __rank < __to")
             .withColumn("sequence_id", F.expr("__first + (__rank - __from) % __packs"))
             .withColumn("offset", F.expr("__offset + length * ((__rank - __from) div __packs)"))

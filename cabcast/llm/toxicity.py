@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 PREFIXES = (4, 5, 6)
 MOST_COUNTED = 4
 REJECT_AT = 0.7
+AT_ONCE = 200
 
 
 def word_starts(words: set[str]) -> set[str]:
@@ -70,8 +71,10 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFram
 
     def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"confirmed": batch["confirmed"],
-                                "starts": [list(word_starts(set((t or "").lower().split()))) for t in batch["text"]]})
+            for first in range(0, len(batch), AT_ONCE):
+                part = batch.iloc[first:first + AT_ONCE]
+                yield pd.DataFrame({"confirmed": part["confirmed"],
+                                    "starts": [list(word_starts(set((t or "").lower().split()))) for t in part["text"]]})
 
     # Both id lists are bounded by the parameters above.
     sample = (chosen(toxic_ids, toxic_rows).withColumn("confirmed", F.lit(True))
@@ -89,7 +92,7 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFram
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [word_starts(set((t or "").lower().split())) for t in batch["text"]]
+            found = (word_starts(set((t or "").lower().split())) for t in batch["text"])
             yield pd.DataFrame({"confirmed": batch["confirmed"],
                                 "marks": [np.packbits([f in own for f in features]).tobytes() for own in found]})
 
