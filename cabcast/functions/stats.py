@@ -19,9 +19,9 @@ for _k in range(17):
     _acc += math.exp(-1.0) / math.factorial(_k)
     _POISSON1_CDF.append(_acc)
 
-# Above this many degrees of freedom the t distribution is replaced by its
-# normal limit with a variance correction; the exact series would need df/2 terms.
-EXACT_DF_LIMIT = 200_000
+# From this many degrees of freedom on the normal transformation below is exact to about
+# 1e-12 relative; the finite series would need df/2 terms and lose small tails to rounding.
+SERIES_DF_LIMIT = 1_000
 
 
 def poisson1(u: Column) -> Column:
@@ -32,14 +32,27 @@ def poisson1(u: Column) -> Column:
     return expr.otherwise(F.lit(len(_POISSON1_CDF)))
 
 
-def _normal_cdf(z: Column) -> Column:
-    # Abramowitz and Stegun 7.1.26 for erf, absolute error below 1.5e-7.
-    x = F.abs(z) / F.lit(math.sqrt(2.0))
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.3275911) * x)
-    poly = t * (F.lit(0.254829592) + t * (F.lit(-0.284496736) + t * (
-        F.lit(1.421413741) + t * (F.lit(-1.453152027) + t * F.lit(1.061405429)))))
-    erf = F.lit(1.0) - poly * F.exp(-x * x)
-    return F.when(z >= 0, F.lit(0.5) * (F.lit(1.0) + erf)).otherwise(F.lit(0.5) * (F.lit(1.0) - erf))
+def _normal_upper_tail(z: Column) -> Column:
+    """P(Z > z) for z >= 0, accurate relative to the result.
+
+    Below 3 the power series of the distribution function, from there on the continued
+    fraction of the tail, evaluated from its end.
+    """
+    density = F.exp(-z * z / 2) / F.lit(math.sqrt(2 * math.pi))
+    near = F.aggregate(F.sequence(F.lit(1), F.lit(40)), F.struct(z.alias("c"), z.alias("s")), lambda acc, j: F.struct(
+        (acc["c"] * z * z / (2 * j + 1)).alias("c"), (acc["s"] + acc["c"] * z * z / (2 * j + 1)).alias("s")))["s"]
+    far_z = F.greatest(z, F.lit(3.0))
+    far = F.aggregate(F.sequence(F.lit(60), F.lit(1)), far_z, lambda acc, k: far_z + k / acc)
+    return F.when(z < 3, F.lit(0.5) - density * near).otherwise(density / far)
+
+
+def _normal_score(t: Column, nu: Column) -> Column:
+    """The normal deviate whose tail equals that of |t| with nu degrees of freedom (Hill 1970)."""
+    a = nu - 0.5
+    b = 48 * a * a
+    y = a * F.log1p(t * t / nu)
+    inner = (((-0.4 * y - 3.3) * y - 24) * y - 85.5) / (0.8 * y * y + 100 + b)
+    return ((inner + y + 3) / b + 1) * F.sqrt(y)
 
 
 def _series(n_terms: Column, ratio) -> Column:
@@ -59,7 +72,8 @@ def student_t_cdf(t: Column, df: Column) -> Column:
     """P(T <= t) for Student's t with `df` degrees of freedom (df >= 1).
 
     Exact finite series of Abramowitz and Stegun 26.7.3/26.7.4 up to
-    EXACT_DF_LIMIT degrees of freedom, a corrected normal limit beyond.
+    SERIES_DF_LIMIT degrees of freedom, Hill's transformation to a normal
+    deviate beyond, which agrees with it there.
     """
     t = t.cast("double")
     nu = df.cast("double")
@@ -69,8 +83,8 @@ def student_t_cdf(t: Column, df: Column) -> Column:
     theta = F.atan(t / F.sqrt(nu))
     odd_sum = _series(F.floor((nu - 1) / 2), lambda j: (F.lit(2.0) * j) / (F.lit(2.0) * j + 1) * x)
     odd = F.lit(0.5) + (theta + F.when(nu > 1, t * F.sqrt(nu) / (nu + t * t) * odd_sum).otherwise(F.lit(0.0))) / F.lit(math.pi)
-    z = t * (F.lit(1.0) - F.lit(0.25) / nu) / F.sqrt(F.lit(1.0) + t * t / (F.lit(2.0) * nu))
-    cdf = (F.when(nu > EXACT_DF_LIMIT, _normal_cdf(z))
+    tail = _normal_upper_tail(_normal_score(t, nu))
+    cdf = (F.when(nu > SERIES_DF_LIMIT, F.when(t < 0, tail).otherwise(1 - tail))
            .when(F.pmod(df.cast("bigint"), F.lit(2)) == 0, even)
            .otherwise(odd))
     return F.least(F.greatest(cdf, F.lit(0.0)), F.lit(1.0))

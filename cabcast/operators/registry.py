@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcast.operators.joins import broadcast_if_bounded
 from cabcast.operators.metrics import r2_expr, squared_error
 
 SECONDS_PER_DAY = 86400
@@ -47,7 +46,8 @@ def promotion_history(versions: DataFrame, decisions: DataFrame) -> DataFrame:
     """Stage of every registered version: 'Production', 'Archived' or 'None'.
 
     A promoted decision makes its challenger production and archives the one
-    before. The window runs over promoted decisions per model: one row per
+    before; `archived_at` tells when that first happened to a version, also if
+    it has been promoted again since. The window runs over promoted decisions per model: one row per
     training cycle, which grows with time, not with the data volume.
     """
     promoted = distinct_decisions(decisions).where(F.col("promoted")).select(
@@ -65,8 +65,7 @@ def promotion_history(versions: DataFrame, decisions: DataFrame) -> DataFrame:
     stage = (F.when(F.coalesce(F.col("is_production"), F.lit(False)), F.lit("Production"))
              .when(F.col("promoted_at").isNotNull(), F.lit("Archived"))
              .otherwise(F.lit("None")))
-    return out.select("model_name", F.col("version").cast("int"), stage.alias("stage"), "promoted_at",
-                      F.when(~F.coalesce(F.col("is_production"), F.lit(False)), F.col("archived_at")).alias("archived_at"))
+    return out.select("model_name", F.col("version").cast("int"), stage.alias("stage"), "promoted_at", "archived_at")
 
 
 def production_intervals(decisions: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def production_version_asof(predictions: DataFrame, decisions: DataFrame,
     end_b = F.when(F.col("valid_to").isNull(), F.greatest(start_b, F.lit(last_bucket if last_bucket is not None else 0)))
     end_b = end_b.otherwise(F.floor(F.unix_micros("valid_to") / F.lit(micros)))
     # one row per promotion and day it spans: bounded by the decision history, not the predictions
-    spans_b = broadcast_if_bounded(spans.select("*", F.explode(F.sequence(start_b, end_b)).alias("bucket")))
+    spans_b = spans.select("*", F.explode(F.sequence(start_b, end_b)).alias("bucket"))
     cond = [
         preds["model_name"] == spans_b["model_name"],
         preds["bucket"] == spans_b["bucket"],

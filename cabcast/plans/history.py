@@ -41,7 +41,7 @@ r AS (SELECT DISTINCT model_name, version FROM model_versions WHERE version IS N
 SELECT r.model_name, CAST(r.version AS INTEGER) AS version,
        CASE WHEN coalesce(v.is_production, false) THEN 'Production' WHEN v.promoted_at IS NOT NULL THEN 'Archived'
             ELSE 'None' END AS stage,
-       v.promoted_at, CASE WHEN NOT coalesce(v.is_production, false) THEN v.archived_at END AS archived_at
+       v.promoted_at, v.archived_at
 FROM r LEFT JOIN v ON r.model_name = v.model_name AND r.version = v.version
 """
 

@@ -13,19 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.config import INITIAL_MARK, MEANS
+from cabcast.functions.temporal import SECONDS_PER_DAY
 from cabcast.operators import batches as B
 from cabcast.operators import prepare as prep
 from cabcast.plans.preparation import PREPARE_FEATURES_SQL, features, readings, rides
 from cabcast.storage import read_if_exists, read_table, table_path
 
-# End of the data span, 2026-03-30 00:00 UTC: the default "now" of the
-# incremental jobs.
-SPAN_END = 1774828800.0
-
 FEATURE_OUTPUT = ("ride_id", "destination", "source", "cab_type", "name", "distance", "hour", "dayofweek",
                   *MEANS, "price")
 
 
+def data_end(spark: SparkSession, tables_dir: str) -> float:
+    """End of the last UTC day with a ride: the `now` of incremental jobs that are given none."""
+    last = rides(spark, tables_dir).agg(F.max("time_stamp")).first()[0]
+    return INITIAL_MARK if last is None else float(-(-last // SECONDS_PER_DAY) * SECONDS_PER_DAY)
+
+
+_DATA_END_SQL = f"(SELECT ceil(max(time_stamp) / {SECONDS_PER_DAY}) * {SECONDS_PER_DAY} FROM ride_records)"
+
+
 def batch_log(spark: SparkSession, tables_dir: str, own_log: str | None = None) -> DataFrame:
     """The given batch log plus the commit rows this library appended for the same tables."""
     given = read_table(spark, tables_dir, "batch_log")
@@ -64,29 +70,29 @@ WITH c AS ({_COMMITTED_SQL}) SELECT batch_id, lo, hi FROM c WHERE batch_id = (SE
 """
 
 
-def incremental_extract(spark: SparkSession, tables_dir: str, now: float = SPAN_END) -> DataFrame:
+def incremental_extract(spark: SparkSession, tables_dir: str, now: float | None = None) -> DataFrame:
     """Rides after the committed high-water mark and up to `now`, as delivered."""
     _, lo = B.high_water_mark(read_table(spark, tables_dir, "batch_log"))
-    return prep.time_range_filter(rides(spark, tables_dir), "time_stamp", lo, max(float(now), lo))
+    return prep.time_range_filter(rides(spark, tables_dir), "time_stamp", lo, max(float(data_end(spark, tables_dir) if now is None else now), lo))
 
 
 INCREMENTAL_EXTRACT_SQL = f"""
 SELECT * FROM ride_records
 WHERE time_stamp > (SELECT coalesce(max(hi), {INITIAL_MARK}) FROM batch_log WHERE status = 'committed')
-  AND time_stamp <= {SPAN_END}
+  AND time_stamp <= {_DATA_END_SQL}
 """
 
 
-def resume_after_failure(spark: SparkSession, tables_dir: str, now: float = SPAN_END) -> DataFrame:
+def resume_after_failure(spark: SparkSession, tables_dir: str, now: float | None = None) -> DataFrame:
     """The batch to run next and its bounds: after the last commit, up to `now`."""
-    batch_id, lo, hi = B.next_batch(read_table(spark, tables_dir, "batch_log"), now)
+    batch_id, lo, hi = B.next_batch(read_table(spark, tables_dir, "batch_log"), data_end(spark, tables_dir) if now is None else now)
     return spark.createDataFrame([(batch_id, lo, hi)], "batch_id BIGINT, lo DOUBLE, hi DOUBLE")
 
 
 RESUME_AFTER_FAILURE_SQL = f"""
 WITH c AS (SELECT coalesce(max(batch_id), 0) + 1 AS batch_id, coalesce(max(hi), {INITIAL_MARK}) AS lo
            FROM batch_log WHERE status = 'committed')
-SELECT batch_id, lo, greatest({SPAN_END}, lo) AS hi FROM c
+SELECT batch_id, lo, greatest({_DATA_END_SQL}, lo) AS hi FROM c
 """
 
 
@@ -199,7 +205,7 @@ FROM c LEFT JOIN g ON c.batch_id = g.batch_id
 """
 
 
-def prepare_features_increment(spark: SparkSession, tables_dir: str, now: float = SPAN_END,
+def prepare_features_increment(spark: SparkSession, tables_dir: str, now: float | None = None,
                                feature_root: str | None = None, own_log: str | None = None) -> DataFrame:
     """Prepare the next increment, write it under a new batch id, then commit the batch.
 
@@ -211,7 +217,7 @@ def prepare_features_increment(spark: SparkSession, tables_dir: str, now: float
     own_log = own_log or table_path(spark, "batch_log", tables_dir)
     feature_root = feature_root or table_path(spark, "increment_features", tables_dir)
     log = batch_log(spark, tables_dir, own_log)
-    batch_id, lo, hi = B.next_batch(log, now)
+    batch_id, lo, hi = B.next_batch(log, data_end(spark, tables_dir) if now is None else now)
     cut_rides = prep.time_range_filter(rides(spark, tables_dir), "time_stamp", lo, hi)
     cut_weather = prep.time_range_filter(readings(spark, tables_dir), "time_stamp", lo, hi)
     rows = prep.prepare_features(cut_rides, cut_weather).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -221,5 +227,5 @@ def prepare_features_increment(spark: SparkSession, tables_dir: str, now: float
     commit = spark.createDataFrame([(batch_id, lo, hi, "committed", attempt + 1)],
                                    "batch_id BIGINT, lo DOUBLE, hi DOUBLE, status STRING, attempt INT")
     commit.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(own_log)
-    written = spark.read.parquet(feature_root).where(F.col("batch_id") == batch_id)
+    written = spark.read.schema(rows.schema).parquet(feature_root).where(F.col("batch_id") == batch_id)
     return written.select(*FEATURE_OUTPUT, F.col("batch_id").cast("bigint"))

@@ -511,7 +511,6 @@ def retrain_per_batch(spark: SparkSession, tables_dir: str, now: float | None =
     """
     from cabcast.plans import increments
 
-    now = increments.SPAN_END if now is None else now
     rows = cut_lineage(increments.prepare_features_increment(spark, tables_dir, now))
     batch = increments.batch_log(spark, tables_dir).where(F.col("status") == "committed").agg(
         F.max(F.struct("batch_id", "lo", "hi")).alias("b")).first()["b"]

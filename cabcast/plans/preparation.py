@@ -337,7 +337,7 @@ def validate_ride_records(spark: SparkSession, tables_dir: str, root: str | None
     """Check each ride for what preparation needs; write clean and quarantined rides."""
     checked = validate.with_reason(rides(spark, tables_dir), validate.ride_checks())
     clean, quarantine = validate.write_checked(checked, root or fresh_path(spark, "ride-checks"))
-    return spark.read.parquet(clean.rsplit("/", 1)[0]).select("ride_id", F.col("valid").cast("boolean"), "reason")
+    return spark.read.schema(checked.schema).parquet(clean.rsplit("/", 1)[0]).select("ride_id", F.col("valid").cast("boolean"), "reason")
 
 
 VALIDATE_RIDE_RECORDS_SQL = """
@@ -353,7 +353,7 @@ def validate_weather_readings(spark: SparkSession, tables_dir: str, root: str |
     """Check each reading for a time and a place; write clean and quarantined readings."""
     checked = validate.with_reason(readings(spark, tables_dir), validate.reading_checks())
     clean, quarantine = validate.write_checked(checked, root or fresh_path(spark, "reading-checks"))
-    return spark.read.parquet(clean.rsplit("/", 1)[0]).select("reading_id", F.col("valid").cast("boolean"), "reason")
+    return spark.read.schema(checked.schema).parquet(clean.rsplit("/", 1)[0]).select("reading_id", F.col("valid").cast("boolean"), "reason")
 
 
 VALIDATE_WEATHER_READINGS_SQL = """

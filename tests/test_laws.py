@@ -161,7 +161,7 @@ def test_run_table_appends_once(spark, data_root, tmp_path):
 def test_increment_commits_after_write_and_retries_cleanly(spark, data_root, tmp_path):
     tables = _dir(data_root, "sf0.01")
     feats, log = str(tmp_path / "features"), str(tmp_path / "log")
-    now = I.SPAN_END
+    now = I.data_end(spark, tables)
     first = I.prepare_features_increment(spark, tables, now, feats, log).toPandas()
     given_top = I.batch_log(spark, tables, str(tmp_path / "none")).where("status = 'committed'").agg(
         F.max("batch_id"), F.max("hi")).first()

@@ -26,7 +26,7 @@ def test_each_increment_trains_once(spark, data_root, tmp_path):
                           "batch_id BIGINT, lo DOUBLE, hi DOUBLE, status STRING, attempt INT").withColumn(
         "logged_at", F.current_timestamp()).write.parquet(str(tables / "batch_log.parquet"))
     feats = str(tmp_path / "features")
-    rows = I.prepare_features_increment(spark, str(tables), I.SPAN_END, feats)
+    rows = I.prepare_features_increment(spark, str(tables), None, feats)
     assert rows.count() > 100
     schema = spark.read.parquet(feats).schema
     stream = spark.readStream.schema(schema).parquet(feats)
