@@ -16,6 +16,7 @@ from cabcast.functions import temporal
 from cabcast.operators import bootstrap as boot
 from cabcast.operators import metrics
 from cabcast.operators import registry
+from cabcast.plans.modeling import registered_versions
 from cabcast.storage import append_new, read_if_exists, read_table, table_path
 
 REPLICATES = 500
@@ -290,21 +291,27 @@ def decisions_table(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 
 def record_decision(spark: SparkSession, tables_dir: str, decision, path: str | None = None) -> None:
-    """Append a decision after all earlier ones; a challenger is decided only once."""
+    """Append a decision after all earlier ones; each pair of versions is decided only once."""
     path = path or table_path(spark, "decisions", tables_dir)
-    current = decisions_table(spark, tables_dir, path)
-    top = current.agg(F.max("seq").alias("s"), F.max("decision_id").alias("d")).first()
-    row = spark.createDataFrame(
-        [((top["d"] or 0) + 1, decision["model_name"], (top["s"] or 0) + 1, int(decision["challenger"]),
-          bool(decision["promoted"]))],
-        "decision_id BIGINT, model_name STRING, seq BIGINT, challenger_version INT, promoted BOOLEAN",
-    ).withColumn("decided_at", F.current_timestamp())
-    ours = read_if_exists(spark, path)
-    if ours is not None and ours.where(
-            (F.col("model_name") == decision["model_name"])
-            & (F.col("challenger_version") == int(decision["challenger"]))).limit(1).count():
+    earlier = decisions_on(spark, path, decision["model_name"], decision["challenger"])
+    if any(d["champion"] == decision["champion"] for d in earlier):
         return
-    row.write.mode("append").parquet(path)
+    top = decisions_table(spark, tables_dir, path).agg(F.max("seq").alias("s"), F.max("decision_id").alias("d")).first()
+    spark.createDataFrame(
+        [((top["d"] or 0) + 1, decision["model_name"], (top["s"] or 0) + 1, decision["champion"], int(decision["challenger"]),
+          bool(decision["promoted"]), decision["champion_mse"], decision["challenger_mse"], decision["p_value"])],
+        "decision_id BIGINT, model_name STRING, seq BIGINT, champion INT, challenger_version INT, promoted BOOLEAN, "
+        "champion_mse DOUBLE, challenger_mse DOUBLE, p_value DOUBLE",
+    ).withColumn("decided_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def decisions_on(spark: SparkSession, path: str, model_name: str, challenger: int) -> list[dict]:
+    """The decisions appended at `path` on one challenger, in order."""
+    ours = read_if_exists(spark, path)
+    if ours is None:
+        return []
+    found = ours.where((F.col("model_name") == model_name) & (F.col("challenger_version") == int(challenger)))
+    return [r.asDict() for r in found.withColumnRenamed("challenger_version", "challenger").orderBy("seq").collect()]
 
 
 def model_stages(spark: SparkSession, tables_dir: str, decisions_path: str | None = None) -> DataFrame:
@@ -313,7 +320,6 @@ def model_stages(spark: SparkSession, tables_dir: str, decisions_path: str | Non
     A promoted challenger becomes 'Production' and the version before it
     'Archived', as `promotion_history` derives from the decision order.
     """
-    from cabcast.plans.modeling import registered_versions
     return registry.promotion_history(registered_versions(spark, tables_dir),
                                       decisions_table(spark, tables_dir, decisions_path))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cabcast.config import INITIAL_MARK, MEANS
 from cabcast.functions.temporal import SECONDS_PER_DAY
@@ -227,5 +228,11 @@ def prepare_features_increment(spark: SparkSession, tables_dir: str, now: float
     commit = spark.createDataFrame([(batch_id, lo, hi, "committed", attempt + 1)],
                                    "batch_id BIGINT, lo DOUBLE, hi DOUBLE, status STRING, attempt INT")
     commit.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(own_log)
-    written = spark.read.schema(rows.schema).parquet(feature_root).where(F.col("batch_id") == batch_id)
-    return written.select(*FEATURE_OUTPUT, F.col("batch_id").cast("bigint"))
+    return increment_features(spark, tables_dir, batch_id, feature_root)
+
+
+def increment_features(spark: SparkSession, tables_dir: str, batch_id: int, feature_root: str | None = None) -> DataFrame:
+    """The stored feature rows of one committed increment; only its partition is read."""
+    schema = features(spark, tables_dir).schema.add("batch_id", LongType())
+    stored = spark.read.schema(schema).parquet(feature_root or table_path(spark, "increment_features", tables_dir))
+    return stored.where(F.col("batch_id") == int(batch_id)).select(*FEATURE_OUTPUT, "batch_id")

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from cabcast.operators import prepare as prep
 from cabcast.operators import regression as reg
 from cabcast.operators import tuning
 from cabcast.operators.metrics import r2_expr, squared_error
-from cabcast.plans.preparation import PREPARE_FEATURES_SQL, features, split_column
+from cabcast.plans.preparation import PREPARE_FEATURES_SQL, features, newest_snapshot, publish_snapshot
 from cabcast.storage import append_new, cut_lineage, fresh_path, read_if_exists, read_table, table_path
 
 # One-hot fitting cut: rows before 2026-03-23 00:00 UTC learn the levels.
@@ -255,7 +254,7 @@ def input_example_json(rows: DataFrame) -> str | None:
 
 
 VERSIONS_SCHEMA = ("run_id BIGINT, model_name STRING, version INT, batch_id BIGINT, params MAP<STRING,STRING>, "
-                   "signature STRING, input_example STRING, model_path STRING")
+                   "signature STRING, input_example STRING, model_path STRING, run_key STRING")
 
 
 def registered_versions(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -268,32 +267,41 @@ def registered_versions(spark: SparkSession, tables_dir: str, path: str | None =
 
 
 def register_version(spark: SparkSession, tables_dir: str, model: reg.FareModel, fitted_rows: DataFrame,
-                     batch_id: int, model_name: str = MODEL_NAME, path: str | None = None) -> dict:
-    """Save `model` and append it to the version table as the model's next version."""
+                     batch_id: int, model_name: str = MODEL_NAME, path: str | None = None,
+                     run_key: str | None = None, version: int | None = None) -> dict:
+    """Save `model` and append it to the version table, as the model's next version unless `version` names one.
+
+    A run that may be repeated after a failure names itself by `run_key`: it
+    registers one version, and a repetition gets that version back.
+    """
     path = path or table_path(spark, "model_versions", tables_dir)
+    ours = read_if_exists(spark, path)
+    if run_key is not None and ours is not None:
+        known = ours.where((F.col("model_name") == model_name) & (F.col("run_key") == run_key)).first()
+        if known is not None:
+            return known.asDict()
     history = registered_versions(spark, tables_dir, path)
     top = history.agg(F.max(F.when(F.col("model_name") == model_name, F.col("version"))).alias("v"),
                       F.max("run_id").alias("r")).first()
-    version = int(top["v"] or 0) + 1
-    run_id = int(top["r"] or 0) + 1
-    model_path = table_path(spark, f"models/{model_name}/{version}", tables_dir)
+    version = version or int(top["v"] or 0) + 1
+    model_path = fresh_path(spark, f"model-{version}")
     model.save(spark, model_path)
     params = {k: str(v) for k, v in model.params.items() if v is not None}
-    row = {"run_id": run_id, "model_name": model_name, "version": version, "batch_id": int(batch_id),
+    row = {"run_id": int(top["r"] or 0) + 1, "model_name": model_name, "version": version, "batch_id": int(batch_id),
            "params": params, "signature": signature_json(fitted_rows), "input_example": input_example_json(fitted_rows),
-           "model_path": model_path}
+           "model_path": model_path, "run_key": run_key}
     frame = spark.createDataFrame([row], VERSIONS_SCHEMA).withColumn("created_at", F.current_timestamp())
     frame.write.mode("append").parquet(path)
     return row
 
 
 def save_model_version(spark: SparkSession, tables_dir: str, batch_id: int = 1) -> DataFrame:
-    """Fit the default fare model on the train split and register it as the next version."""
-    rows = cut_lineage(model_rows(spark, tables_dir))
-    train = rows.where(split_column() == "train")
+    """Fit the default fare model on the published train split and register it as the next version."""
+    publish_snapshot(spark, tables_dir, batch_id)
+    train = prep.model_rows(newest_snapshot(spark, tables_dir)).where(F.col("split") == "train")
     model = fit_model_rows(train)
     row = register_version(spark, tables_dir, model, train, batch_id)
-    return spark.createDataFrame([row], VERSIONS_SCHEMA)
+    return spark.createDataFrame([row], VERSIONS_SCHEMA).drop("run_key")
 
 
 def _score(model: reg.FareModel, rows: DataFrame) -> dict:
@@ -304,22 +312,24 @@ def _score(model: reg.FareModel, rows: DataFrame) -> dict:
 
 def train_on_snapshot(spark: SparkSession, tables_dir: str, snapshot: DataFrame, batch_id: int,
                       n_trials: int = N_TRIALS, seed: int = SEARCH_SEED, k: int = FOLDS,
-                      register: bool = True) -> dict | None:
+                      register: bool = True, run_key: str | None = None) -> dict | None:
     """Tune, refit and score on one snapshot (model rows with a `split` column).
 
-    Returns None when the train split is too small for k folds or the test
-    split is empty, in which case nothing is registered.
+    Returns None when either split is empty, in which case nothing is
+    registered. Fewer than k train rows give one fold each; a single row
+    leaves nothing to compare, and the first candidate is fitted.
     """
     train = snapshot.where(F.col("split") == "train")
     test = snapshot.where(F.col("split") == "test")
     counts = {r["split"]: r["n"] for r in snapshot.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_train, n_test = counts.get("train", 0), counts.get("test", 0)
-    if n_train < k or n_test == 0:
+    if n_train == 0 or n_test == 0:
         return None
+    k = min(k, n_train)
     levels = feat.learn_levels(train)
     moms, shift, _ = tuning.fold_moments(train, levels, k)
     trials = tuning.search(spark, moms, shift, n_trials, seed, k)
-    best = tuning.best_trial(trials.withColumn("run", F.lit(0)), ("run",)).first()
+    best = tuning.best_trial(trials.withColumn("run", F.lit(0)), ("run",)).first() or trials.orderBy("trial").first()
     total = None
     for m in moms.values():
         total = m if total is None else total + m
@@ -331,7 +341,7 @@ def train_on_snapshot(spark: SparkSession, tables_dir: str, snapshot: DataFrame,
     out = dict(params, r2_score=scored["r2"], mse=scored["mse"], n_train=n_train, n_test=n_test, model=model,
                trials=trials)
     if register:
-        out["registered"] = register_version(spark, tables_dir, model, train, batch_id)
+        out["registered"] = register_version(spark, tables_dir, model, train, batch_id, run_key=run_key)
     return out
 
 
@@ -354,8 +364,9 @@ def record_run(spark: SparkSession, tables_dir: str, result: dict, batch_id: int
 
 def train_fare_model(spark: SparkSession, tables_dir: str, batch_id: int = 1, n_trials: int = N_TRIALS,
                      seed: int = SEARCH_SEED) -> DataFrame:
-    """Tune and fit on the train split, score the test split, record the run and the new version."""
-    snapshot = cut_lineage(model_rows(spark, tables_dir).withColumn("split", split_column()))
+    """Tune and fit on the published train split, score its test split, record the run and the new version."""
+    publish_snapshot(spark, tables_dir, batch_id)
+    snapshot = prep.model_rows(newest_snapshot(spark, tables_dir))
     result = train_on_snapshot(spark, tables_dir, snapshot, batch_id, n_trials, seed)
     if result is None:
         return spark.createDataFrame([], TRAIN_SCHEMA)
@@ -372,147 +383,3 @@ def least_squares_test_mse(snapshot: DataFrame) -> float | None:
     levels = feat.learn_levels(train)
     model = reg.fit_fare_model(train, levels, alpha=0.0, penalty="l2")
     return _score(model, test)["mse"]
-
-
-
-# ---------------------------------------------------------------------------
-# Scoring with registered versions and the per-increment cycle
-# ---------------------------------------------------------------------------
-
-def model_artifact(spark: SparkSession, tables_dir: str, model_name: str, version: int,
-                   train: DataFrame) -> reg.FareModel:
-    """Load a version's stored model; a version recorded without one is rebuilt once and stored.
-
-    Versions registered by this library carry their saved model. Versions
-    known only from the recorded history are refitted with their recorded
-    parameters on `train` and stored under the version's path, so every
-    later load reads the same model.
-    """
-    path = table_path(spark, f"models/{model_name}/{int(version)}", tables_dir)
-    try:
-        return reg.FareModel.load(spark, path)
-    except AnalysisException:
-        pass
-    rec = registered_versions(spark, tables_dir).where(
-        (F.col("model_name") == model_name) & (F.col("version") == int(version))).select("params").first()
-    params = dict(rec["params"]) if rec is not None and rec["params"] else {}
-    alpha = float(params.get("alpha", FIT_ALPHA))
-    penalty = params.get("penalty", FIT_PENALTY)
-    l1_ratio = float(params.get("l1_ratio", 0.0) or 0.0)
-    max_iter = params.get("max_iter")
-    model = fit_model_rows(train, alpha, penalty, l1_ratio, int(float(max_iter)) if max_iter else None)
-    model.save(spark, path)
-    return reg.FareModel.load(spark, path)
-
-
-def resolve_versions(spark: SparkSession, tables_dir: str, model_name: str = MODEL_NAME) -> tuple[int | None, int | None]:
-    """(latest, production) over the recorded history and this library's own registrations and decisions."""
-    from cabcast.plans.evaluation import decisions_table
-    latest = registered_versions(spark, tables_dir).where(F.col("model_name") == model_name).agg(
-        F.max("version")).first()[0]
-    prod = reg_production(decisions_table(spark, tables_dir), model_name)
-    return (int(latest) if latest is not None else None), prod
-
-
-def reg_production(decisions: DataFrame, model_name: str) -> int | None:
-    from cabcast.operators.registry import production_versions
-    row = production_versions(decisions.where(F.col("model_name") == model_name)).first()
-    return int(row["production_version"]) if row is not None else None
-
-
-SCORED_SCHEMA = ("ride_id BIGINT, price DOUBLE, latest_version INT, latest_prediction DOUBLE, "
-                 "production_version INT, production_prediction DOUBLE")
-
-
-def score_with_version(spark: SparkSession, tables_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
-    """Score the test split with the latest and the production version of the model.
-
-    Both models are loaded from storage and applied in one projection, so the
-    test rows are read once and each gets both predictions.
-    """
-    prepared = cut_lineage(features(spark, tables_dir).withColumn("split", split_column()))
-    train = prep.model_rows(prepared).where(F.col("split") == "train")
-    latest, production = resolve_versions(spark, tables_dir, model_name)
-    if latest is None:
-        return spark.createDataFrame([], SCORED_SCHEMA)
-    test = prepared.where((F.col("split") == "test") & prep.scoring_rows_filter())
-    newest = model_artifact(spark, tables_dir, model_name, latest, train)
-    cols = [F.col("ride_id"), F.col("price"), F.lit(latest).cast("int").alias("latest_version"),
-            newest.prediction().alias("latest_prediction")]
-    if production is not None:
-        champion = model_artifact(spark, tables_dir, model_name, production, train)
-        cols += [F.lit(production).cast("int").alias("production_version"),
-                 champion.prediction().alias("production_prediction")]
-    else:
-        cols += [F.lit(None).cast("int").alias("production_version"),
-                 F.lit(None).cast("double").alias("production_prediction")]
-    return test.select(*cols)
-
-
-CYCLE_SCHEMA = ("batch_id BIGINT, lo DOUBLE, hi DOUBLE, feature_rows BIGINT, n_train BIGINT, n_test BIGINT, "
-                "version INT, champion INT, challenger_mse DOUBLE, champion_mse DOUBLE, p_value DOUBLE, "
-                "promoted BOOLEAN, status STRING")
-
-
-def run_cycle(spark: SparkSession, tables_dir: str, rows: DataFrame, batch_id: int, lo: float, hi: float,
-              model_name: str = MODEL_NAME) -> DataFrame:
-    """Split, tune, fit, register and evaluate a fresh model on one increment's feature rows.
-
-    The cycle report is appended to the cycle table once per batch_id; a
-    batch already in it is not trained again, so a replayed increment is
-    harmless. An increment too small to fold or without test rows is
-    reported as skipped and registers nothing.
-    """
-    from cabcast.operators import bootstrap as boot
-    from cabcast.plans import evaluation
-
-    cycles = table_path(spark, "cycles", tables_dir)
-    done = read_if_exists(spark, cycles)
-    if done is not None:
-        seen = done.where(F.col("batch_id") == int(batch_id))
-        if seen.limit(1).count():
-            return seen
-    snapshot = prep.model_rows(rows).withColumn("split", split_column())
-    n_rows = rows.count()
-    result = train_on_snapshot(spark, tables_dir, snapshot, batch_id)
-    if result is None:
-        counts = {r["split"]: r["n"] for r in snapshot.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-        report = spark.createDataFrame([(int(batch_id), lo, hi, n_rows, counts.get("train", 0), counts.get("test", 0),
-                                         None, None, None, None, None, False, "skipped")], CYCLE_SCHEMA)
-        return append_new(report, cycles, ["batch_id"]).where(F.col("batch_id") == int(batch_id))
-    record_run(spark, tables_dir, result, batch_id)
-    version = result["registered"]["version"]
-    _, production = resolve_versions(spark, tables_dir, model_name)
-    train = snapshot.where(F.col("split") == "train")
-    test = snapshot.where(F.col("split") == "test")
-    if production is None:
-        decision = {"model_name": model_name, "champion": None, "challenger": version, "champion_mse": None,
-                    "challenger_mse": result["mse"], "p_value": None, "promoted": True}
-    else:
-        champion = model_artifact(spark, tables_dir, model_name, production, train)
-        both = test.select(F.lit(model_name).alias("model_name"), F.lit(production).alias("champion"),
-                           F.lit(version).alias("challenger"), "ride_id", "price",
-                           champion.prediction().alias("pred_champion"),
-                           result["model"].prediction().alias("pred_challenger"))
-        decision = boot.compare_versions(both).first().asDict()
-    evaluation.record_decision(spark, tables_dir, decision)
-    report = spark.createDataFrame([(int(batch_id), lo, hi, n_rows, result["n_train"], result["n_test"], version,
-                                     decision["champion"], decision["challenger_mse"], decision["champion_mse"],
-                                     decision["p_value"], bool(decision["promoted"]), "trained")], CYCLE_SCHEMA)
-    return append_new(report, cycles, ["batch_id"]).where(F.col("batch_id") == int(batch_id))
-
-
-def retrain_per_batch(spark: SparkSession, tables_dir: str, now: float | None = None,
-                      model_name: str = MODEL_NAME) -> DataFrame:
-    """One preparation and training cycle on the next increment.
-
-    Prepares and commits the next increment, then runs the training cycle
-    (`run_cycle`) on its feature rows only: no history, no warm start.
-    """
-    from cabcast.plans import increments
-
-    rows = cut_lineage(increments.prepare_features_increment(spark, tables_dir, now))
-    batch = increments.batch_log(spark, tables_dir).where(F.col("status") == "committed").agg(
-        F.max(F.struct("batch_id", "lo", "hi")).alias("b")).first()["b"]
-    return run_cycle(spark, tables_dir, rows, int(batch["batch_id"]), float(batch["lo"]), float(batch["hi"]),
-                     model_name)

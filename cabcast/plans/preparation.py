@@ -19,7 +19,7 @@ from cabcast.functions import temporal
 from cabcast.functions.hashing import md5_uniform
 from cabcast.operators import prepare as prep
 from cabcast.operators import validate
-from cabcast.storage import fresh_path, read_table
+from cabcast.storage import fresh_path, read_if_exists, read_table, table_path
 
 # Default interval of the range filter: the second week of the data span,
 # 2026-03-09 00:00 to 2026-03-16 00:00 UTC, in epoch seconds.
@@ -312,22 +312,42 @@ LABEL_PROJECTION_SQL = (f"SELECT ride_id, {', '.join(c for c in FEATURE_COLUMNS
                         f"FROM ({PREPARE_FEATURES_SQL})")
 
 
+def write_snapshot(rows: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write rows that carry `batch_id` and `split` under `root`, replacing only the partitions written; read all back."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
+     .partitionBy("batch_id", "split").format(fmt).save(root))
+    schema = rows.drop("batch_id", "split").schema.add("batch_id", LongType()).add("split", StringType())
+    return rows.sparkSession.read.format(fmt).option("header", "true").schema(schema).load(root)
+
+
 def publish_snapshot(spark: SparkSession, tables_dir: str, batch_id: int = 1, seed: int = SPLIT_SEED,
                      root: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Split the prepared features 80/20 and write both splits under one batch id.
 
-    The features are evaluated once: a single write partitioned by
-    batch_id and split produces both snapshots, and overwriting only the
-    partitions written makes a rerun of the same batch replace it.
+    The features are evaluated once: a single write partitioned by batch_id
+    and split produces both. Without `root` the snapshot gets a folder of its
+    own and becomes the newest published one, which training and scoring
+    read; whoever still reads an earlier one is not disturbed.
     """
-    root = root or fresh_path(spark, "snapshots")
-    snap = features(spark, tables_dir).withColumns({"split": split_column(seed), "batch_id": F.lit(int(batch_id))})
-    (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
-     .partitionBy("batch_id", "split").format(fmt).save(root))
-    written = spark.read.format(fmt).option("header", "true").schema(
-        snap.drop("batch_id", "split").schema.add("batch_id", LongType()).add("split", StringType())).load(root)
-    return written.where(F.col("batch_id") == int(batch_id)).select(
-        "ride_id", "split", F.col("batch_id").cast("bigint"))
+    snap = features(spark, tables_dir).withColumns(
+        {"split": split_column(seed), "batch_id": F.lit(int(batch_id)).cast("bigint")})
+    folder = root or fresh_path(spark, "snapshot")
+    written = write_snapshot(snap, folder, fmt)
+    if root is None and fmt == "parquet":
+        (spark.createDataFrame([(int(batch_id), folder)], "batch_id BIGINT, folder STRING")
+         .withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(table_path(spark, "snapshots", tables_dir)))
+    return written.where(F.col("batch_id") == int(batch_id)).select("ride_id", "split", "batch_id")
+
+
+def newest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All feature columns, batch_id and split of the newest published snapshot; publishes one if there is none."""
+    published = read_if_exists(spark, table_path(spark, "snapshots", tables_dir))
+    if published is None:
+        publish_snapshot(spark, tables_dir)
+        return newest_snapshot(spark, tables_dir)
+    folder = published.agg(F.max_by("folder", "published_at")).first()[0]
+    schema = features(spark, tables_dir).schema.add("batch_id", LongType()).add("split", StringType())
+    return spark.read.schema(schema).parquet(folder)
 
 
 PUBLISH_SNAPSHOT_SQL = f"SELECT ride_id, {_sql_split('ride_id')} AS split, CAST(1 AS BIGINT) AS batch_id FROM ({PREPARE_FEATURES_SQL})"

@@ -1,39 +1,33 @@
-"""Retraining driven by a stream of prepared increments.
+"""Retraining driven by a stream of commits.
 
-The increment feature table (written by incremental preparation, one
-partition per batch_id) is read as a file stream; each micro-batch runs the
-training cycle for every batch_id it holds. The cycle is idempotent per
-batch_id, and the stream's checkpoint records which files were handled, so a
-restart neither skips nor retrains an increment.
+The batch log is read as a stream of files. A commit row is written after all
+rows of its increment, so each micro-batch trains on whole increments, however
+their files arrived. The cycle runs once per batch_id, and the stream's checkpoint
+records which commits were handled: a restart neither skips nor retrains one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabcast.config import MODEL_NAME
+from cabcast.operators.batches import committed_batches
+from cabcast.plans import lifecycle
 
 
-def retrain_on_increments(spark: SparkSession, tables_dir: str, increments: DataFrame, checkpoint: str,
-                          model_name: str = MODEL_NAME, available_now: bool = True) -> StreamingQuery:
-    """Start a stream that trains and evaluates a fresh model for each new increment.
+def retrain_on_commits(spark: SparkSession, tables_dir: str, commits: DataFrame, checkpoint: str,
+                       model_name: str = MODEL_NAME, available_now: bool = True,
+                       feature_root: str | None = None) -> StreamingQuery:
+    """Start a stream that trains and evaluates a fresh model for each newly committed increment.
 
-    `increments` is a streaming DataFrame of increment feature rows with a
-    batch_id column; each increment's bounds are read from the batch log.
+    `commits` is a streaming DataFrame of batch log rows; the increments'
+    features are read from `feature_root`, where preparation stores them.
     """
-    from cabcast.plans import increments as inc
-    from cabcast.plans import modeling
-
     def per_micro_batch(rows: DataFrame, epoch_id: int) -> None:
-        ids = [r["batch_id"] for r in rows.select("batch_id").distinct().collect()]
-        log = inc.batch_log(spark, tables_dir).where(F.col("status") == "committed")
-        for batch_id in sorted(ids):
-            bounds = log.where(F.col("batch_id") == batch_id).agg(F.min("lo"), F.max("hi")).first()
-            modeling.run_cycle(spark, tables_dir, rows.where(F.col("batch_id") == batch_id), int(batch_id),
-                               bounds[0], bounds[1], model_name)
-
-    writer = increments.writeStream.foreachBatch(per_micro_batch).option("checkpointLocation", checkpoint)
+        for batch in committed_batches(rows).select("batch_id", "lo", "hi").orderBy("batch_id").collect():
+            lifecycle.run_cycle(spark, tables_dir, *batch, model_name, feature_root)
+
+    writer = commits.writeStream.foreachBatch(per_micro_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
     return writer.start()
