@@ -96,13 +96,13 @@ def late_rows(rows: DataFrame, batch_log: DataFrame, id_col: str, extra=()) -> D
     return out.where(F.col("ingested_at") > F.col("committed_at")).withColumn("delay_seconds", delay)
 
 
-def replay_increments(rides: DataFrame, readings: DataFrame, batch_log: DataFrame) -> DataFrame:
+def replay_increments(rides: DataFrame, readings: DataFrame, batch_log: DataFrame, count_as: str | None = None) -> DataFrame:
     """Features each committed increment produced from the rows that had arrived by its commit.
 
     Rides and readings are cut to (lo, hi] and to ingested_at <= committed_at
     per batch; hourly means and the join are computed per batch, so readings
     outside an increment never count for it. A ride kept by several
-    overlapping increments keeps the smallest batch_id.
+    overlapping increments keeps the smallest batch_id. `count_as` adds the number of readings behind the means.
     """
     batches = committed_batches(batch_log)
 
@@ -112,7 +112,7 @@ def replay_increments(rides: DataFrame, readings: DataFrame, batch_log: DataFram
 
     w_in = arrived(readings.select("reading_id", "time_stamp", "location", "temp", "clouds", "pressure",
                                    "rain", "humidity", "ingested_at")).drop("ingested_at").distinct()
-    hourly = hourly_average(w_in, keys=("batch_id", "location"), id_col=None)
+    hourly = hourly_average(w_in, keys=("batch_id", "location"), id_col=None, count_as=count_as)
     r_in = arrived(rides.select("ride_id", "time_stamp", "destination", "source", "cab_type", "name",
                                 "distance", "price", "ingested_at")).drop("ingested_at")
     rk = with_hour_key(r_in.where(F.col("source").isNotNull()))
@@ -121,7 +121,7 @@ def replay_increments(rides: DataFrame, readings: DataFrame, batch_log: DataFram
                      & (rk["date"] == hk["date"]) & (rk["hour"] == hk["hour"]), "inner").select(
         rk["ride_id"], rk["destination"], rk["source"], rk["cab_type"], rk["name"], rk["distance"],
         rk["hour"], day_of_week(rk["time_stamp"]).alias("dayofweek"), *[hk[m] for m in MEANS], rk["price"],
-        rk["batch_id"])
+        rk["batch_id"], *([hk[count_as]] if count_as else []))
     # the smallest batch per ride, as a partial aggregate (no sort): the min of
     # a struct led by batch_id; copies of a ride give equal structs
     cols = [c for c in joined.columns if c != "ride_id"]

@@ -60,18 +60,20 @@ def hourly_average(
     ts: str = "time_stamp",
     measures: Sequence[str] = MEASURES,
     id_col: str | None = "reading_id",
+    count_as: str | None = None,
 ) -> DataFrame:
     """Mean of each measure per key, UTC date and hour.
 
     Readings repeated under one id count once; readings without a time are
     left out. Measures pass through 32-bit float before averaging; nulls are
-    skipped and an all-null group gives null.
+    skipped and an all-null group gives null. `count_as` adds the number of readings.
     """
     if id_col is not None:
         weather = distinct_by(weather.select(id_col, ts, *keys, *measures), id_col)
     timed = with_hour_key(weather.where(F.col(ts).isNotNull()), ts)
     return timed.groupBy(*keys, "date", "hour").agg(
-        *[F.avg(float32_rounded(m)).alias(f"avg_{m}") for m in measures]
+        *[F.avg(float32_rounded(m)).alias(f"avg_{m}") for m in measures],
+        *([F.count(F.lit(1)).alias(count_as)] if count_as else []),
     )
 
 
@@ -96,7 +98,7 @@ def hourly_context_join(
         timed["hour"] == ctx["hour"],
     ]
     joined = timed.join(ctx, cond, "inner")
-    return joined.select(timed["*"], *[ctx[m] for m in ctx.columns if m.startswith("avg_")])
+    return joined.select(timed["*"], *[ctx[m] for m in ctx.columns if m not in ("_ctx_zone", "date", "hour")])
 
 
 def prepare_features(
@@ -104,14 +106,15 @@ def prepare_features(
     weather: DataFrame,
     ts: str = "time_stamp",
     extra: Sequence[str] = (),
+    count_as: str | None = None,
 ) -> DataFrame:
     """The model's feature table: each ride with its pickup zone's hourly weather.
 
     One row per distinct ride that has a time, a zone and readings in its
     zone-hour: ride_id, the twelve predictors and the price (null kept), then
-    any `extra` ride columns.
+    any `extra` ride columns and, as `count_as`, the number of readings behind the means.
     """
-    hourly = hourly_average(weather, ts=ts)
+    hourly = hourly_average(weather, ts=ts, count_as=count_as)
     extra = list(extra)
     rides = rides.select("ride_id", ts, "destination", "source", "cab_type", "name", "distance", TARGET,
                          *[c for c in extra if c != ts])
@@ -120,7 +123,7 @@ def prepare_features(
     joined = hourly_context_join(rides, hourly, ts=ts)
     return distinct_by(joined.select(
         "ride_id", "destination", "source", "cab_type", "name", "distance",
-        "hour", day_of_week(ts).alias("dayofweek"), *MEANS, TARGET, *extra,
+        "hour", day_of_week(ts).alias("dayofweek"), *MEANS, TARGET, *extra, *([count_as] if count_as else []),
     ), "ride_id")
 
 

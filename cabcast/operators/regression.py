@@ -146,8 +146,10 @@ def _scaler(mom: Moments) -> tuple[np.ndarray, np.ndarray]:
     k = mom.n_numeric
     c[:k] = mean[:k]
     sd = np.sqrt(np.maximum(var[:k], 0.0))
-    # a deviation that is zero up to rounding marks a constant column, which scales to 0
-    tiny = sd <= 1e-12 * np.maximum(1.0, np.abs(mean[:k]))
+    # a deviation that is zero up to rounding marks a constant column, which scales to 0; the
+    # rounding grows with the squares that cancel when the rows lie away from the shift
+    size = np.sqrt(np.diag(mom.A)[1:k + 1] / n)
+    tiny = sd <= np.maximum(1e-12 * np.maximum(1.0, np.abs(mean[:k])), 1e-6 * size)
     d[:k] = np.where(tiny, 0.0, 1.0 / np.where(tiny, 1.0, sd))
     return c, d
 

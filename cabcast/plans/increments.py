@@ -18,7 +18,7 @@ from cabcast.functions.temporal import SECONDS_PER_DAY
 from cabcast.operators import batches as B
 from cabcast.operators import prepare as prep
 from cabcast.plans.preparation import PREPARE_FEATURES_SQL, features, readings, rides
-from cabcast.storage import read_if_exists, read_table, table_path
+from cabcast.storage import fresh_path, read_if_exists, read_table, table_path
 
 FEATURE_OUTPUT = ("ride_id", "destination", "source", "cab_type", "name", "distance", "hour", "dayofweek",
                   *MEANS, "price")
@@ -236,3 +236,37 @@ def increment_features(spark: SparkSession, tables_dir: str, batch_id: int, feat
     schema = features(spark, tables_dir).schema.add("batch_id", LongType())
     stored = spark.read.schema(schema).parquet(feature_root or table_path(spark, "increment_features", tables_dir))
     return stored.where(F.col("batch_id") == int(batch_id)).select(*FEATURE_OUTPUT, "batch_id")
+
+
+def repair_increments(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the stored features of committed increments up to date with rides and readings that came late.
+
+    `store` holds each increment's features in its own partition and is
+    filled first when empty. A ride is 'added' if it had no stored row, 'updated'
+    if its means had come from fewer readings, else 'same'. Only increments with
+    added or updated rides are rewritten, so repairing again changes nothing.
+    """
+    store = store or fresh_path(spark, "increment-store")
+    log, batches = read_table(spark, tables_dir, "batch_log"), B.committed_batches(read_table(spark, tables_dir, "batch_log"))
+
+    def replace(rows: DataFrame) -> None:
+        (rows.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(store))
+
+    schema = features(spark, tables_dir).schema.add("readings", LongType()).add("batch_id", LongType())
+    if read_if_exists(spark, store) is None:
+        replace(B.replay_increments(rides(spark, tables_dir), readings(spark, tables_dir), log, count_as="readings")
+                .select(*schema.names))
+    stored = spark.read.schema(schema).parquet(store).select("ride_id", F.col("readings").alias("had"), F.col("batch_id").alias("was_in"))
+
+    whole = prep.prepare_features(rides(spark, tables_dir), readings(spark, tables_dir), extra=("time_stamp",), count_as="readings")
+    covered = B.assign_to_batches(whole, batches.select("batch_id", "lo", "hi"))
+    repaired = covered.groupBy(*schema.names[:-1]).agg(F.min("batch_id").alias("batch_id"))
+    change = F.when(F.col("had").isNull(), "added").when(F.col("had") < F.col("readings"), "updated").otherwise("same")
+    report = fresh_path(spark, "repaired-increments")
+    repaired.join(stored, "ride_id", "left").withColumn("change", change).write.parquet(report)
+    rows = spark.read.parquet(report)
+    moved = F.col("was_in") != F.col("batch_id")
+    stale = rows.where((F.col("change") != "same") | moved).select(F.explode(F.array("batch_id", "was_in")).alias("batch_id")).distinct()
+    replace(rows.join(stale, "batch_id", "left_semi").select(*schema.names))
+    return rows.select(*FEATURE_OUTPUT, "batch_id", "change")
