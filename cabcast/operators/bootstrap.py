@@ -10,9 +10,9 @@ rows. Replicates have n pairs on average rather than exactly; the weighted
 mean divides by the drawn total.
 
 The expansion multiplies the rows by the number of replicates, so the pairs
-are first hash-partitioned over all cores: a shuffle of n narrow rows that
-keeps an input held in few partitions from putting the whole expansion in a
-few tasks. The hash of a pair's keys is computed once, before it expands.
+are first hash-partitioned into parts of a fixed size: a shuffle of n narrow
+rows that keeps an input held in few partitions from putting the whole
+expansion in a few tasks. The hash of a pair's keys is computed once, before it expands.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from cabcast.functions.hashing import key_hash, uniform_given
 from cabcast.functions.stats import poisson1, t_test_p_value
 from cabcast.operators.metrics import squared_error
+from cabcast.storage import cut_lineage
+
+
+PAIRS_PER_TASK = 20_000
 
 
 def resample_weights(pairs: DataFrame, id_col: str, replicates: int = 500, seed: int = 42,
@@ -42,13 +46,15 @@ def resample_weights(pairs: DataFrame, id_col: str, replicates: int = 500, seed:
 
 
 def spread_pairs(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Hash-partition rows about to expand over the session's cores.
+    """Hash-partition rows about to expand: PAIRS_PER_TASK to a part, and at least one part per core.
+
+    The rows are counted first, which is cheap when `pairs` is a written table.
 
     The partition count is explicit, so adaptive execution does not coalesce
     the (small) pre-expansion shuffle back into a few partitions; the hash of
     the row keys makes the placement deterministic on retry.
     """
-    parts = max(1, pairs.sparkSession.sparkContext.defaultParallelism)
+    parts = max(pairs.sparkSession.sparkContext.defaultParallelism, -(-pairs.count() // PAIRS_PER_TASK))
     return pairs.repartition(parts, *[F.col(c) for c in cols])
 
 
@@ -104,7 +110,7 @@ def compare_versions(pairs: DataFrame, champion_col: str = "champion", challenge
     the challenger's mean bootstrap MSE is lower. Promoted when p < level.
     """
     keys = list(keys)
-    base = pairs.select(*keys, id_col, "price", "pred_champion", "pred_challenger")
+    base = cut_lineage(pairs.select(*keys, id_col, "price", "pred_champion", "pred_challenger"))
     e_ch = squared_error("price", "pred_champion")
     e_cl = squared_error("price", "pred_challenger")
     hashed = spread_pairs(base, [*keys, id_col]).select(

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 
 from cabcast.config import CATEGORICAL, MODEL_HOUR_PERIOD, MODEL_WEEKDAY_PERIOD, NUMERIC
 from cabcast.functions.temporal import cyclic_pair
-from cabcast.storage import cut_lineage
-
-# Guard on the number of levels a categorical input may have: indicators are
-# built as one expression per level and levels travel to the driver.
-MAX_LEVELS = 10_000
 
 
 def cyclic_columns(weekday: str | Column = "dayofweek", hour: str | Column = "hour",
@@ -56,20 +51,12 @@ def category_levels(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFra
 
 
 def learn_levels(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> dict[str, list[str]]:
-    """Sorted levels per column, brought to the driver (at most MAX_LEVELS each).
+    """Sorted levels per column as part of the model: zones and products, whose number does not follow the rows.
 
-    The distinct (column, value) pairs are counted per column before any of
-    them is collected, so an input with too many levels fails without its
-    values ever reaching one task or the driver. Python sorts strings by code
-    point, the same order as Spark's comparison of UTF-8 bytes.
+    Python sorts strings by code point, the same order as Spark's comparison of UTF-8 bytes.
     """
-    pairs = _long_categories(df, cols).where(F.col("value").isNotNull()).distinct()
-    pairs = cut_lineage(pairs)
-    for r in pairs.groupBy("column").count().collect():
-        if r["count"] > MAX_LEVELS:
-            raise ValueError(f"column {r['column']!r} has {r['count']} levels, more than {MAX_LEVELS}")
     found: dict[str, list[str]] = {c: [] for c in cols}
-    for r in pairs.collect():
+    for r in _long_categories(df, cols).where(F.col("value").isNotNull()).distinct().collect():
         found[r["column"]].append(r["value"])
     return {c: sorted(lv) for c, lv in found.items()}
 

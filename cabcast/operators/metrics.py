@@ -16,22 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_within(df: DataFrame, key: str) -> DataFrame:
-    """Whole-row copies (rows sharing `key`) removed, one row per key.
-
-    A distinct with map-side combine, chosen over repartitioning on the key
-    first: repartitioning would send every copy of a hot key to one task.
-    """
-    return df.distinct()
-
-
 def scored_pairs(predictions: DataFrame, rides: DataFrame,
                  ride_cols: Sequence[str] = ("price",),
                  prediction_cols: Sequence[str] = ("prediction_id", "model_name", "version", "prediction")) -> DataFrame:
     """One row per distinct prediction whose ride has a known price."""
     ride_cols = list(dict.fromkeys(["ride_id", *ride_cols, "price"]))
-    preds = dedupe_within(predictions.select("ride_id", *prediction_cols), "ride_id")
-    known = dedupe_within(rides.select(*ride_cols), "ride_id").where(F.col("price").isNotNull())
+    preds = predictions.select("ride_id", *prediction_cols).distinct()
+    known = rides.select(*ride_cols).distinct().where(F.col("price").isNotNull())
     return preds.join(known, "ride_id", "inner")
 
 

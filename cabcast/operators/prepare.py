@@ -2,8 +2,9 @@
 
 Plan shape, chosen for large inputs:
 
-* repeated rows are removed with `dropDuplicates` on the row id, a partial
-  and final hash aggregate shuffled on a near-uniform key;
+* rows repeated under one id are exact copies, removed by a whole-row
+  `distinct` of the needed columns: a hash aggregate with a partial step, so
+  the copies of a frequent id collapse before the shuffle;
 * weather is averaged per (location, date, hour) with a partial aggregate, so
   a hot zone collapses to one row per task before the shuffle;
 * the aggregated context is joined without a hint: adaptive execution turns
@@ -23,17 +24,6 @@ from cabcast.functions.columns import float32_rounded, to_float32
 from cabcast.functions.temporal import date_key, day_of_week, hour_of_day
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per `key`, where rows sharing a key are exact copies.
-
-    Because copies are whole-row equal, a whole-row `distinct` gives the same
-    result as deduplicating on the key, and it plans as a hash aggregate
-    with a map-side partial step instead of a sort-based `first()`.
-    Project to the needed columns first so the shuffle carries only those.
-    """
-    return df.distinct()
-
-
 def time_range_filter(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
     """Rows with lo < col <= hi; a null time never qualifies.
 
@@ -69,7 +59,7 @@ def hourly_average(
     skipped and an all-null group gives null. `count_as` adds the number of readings.
     """
     if id_col is not None:
-        weather = distinct_by(weather.select(id_col, ts, *keys, *measures), id_col)
+        weather = weather.select(id_col, ts, *keys, *measures).distinct()
     timed = with_hour_key(weather.where(F.col(ts).isNotNull()), ts)
     return timed.groupBy(*keys, "date", "hour").agg(
         *[F.avg(float32_rounded(m)).alias(f"avg_{m}") for m in measures],
@@ -121,10 +111,10 @@ def prepare_features(
     # The join is many-to-one, so copies of a ride stay copies after it; they
     # are removed after the join, which shuffles the rides only once.
     joined = hourly_context_join(rides, hourly, ts=ts)
-    return distinct_by(joined.select(
+    return joined.select(
         "ride_id", "destination", "source", "cab_type", "name", "distance",
         "hour", day_of_week(ts).alias("dayofweek"), *MEANS, TARGET, *extra, *([count_as] if count_as else []),
-    ), "ride_id")
+    ).distinct()
 
 
 def feature_projection(features: DataFrame) -> DataFrame:

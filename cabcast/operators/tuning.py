@@ -37,7 +37,7 @@ def keys_at_ranks(df: DataFrame, key: str, ranks: Sequence[int]) -> list[int]:
         return []
     bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     state = [[int(bounds["lo"]), int(bounds["hi"]), int(r)] for r in ranks]  # lo, hi, rank within [lo, hi]
-    k = F.col(key)
+    k, row_key = F.col(key), f"`{key}`"
     while any(lo < hi for lo, hi, _ in state):
         parts = []
         widths = []
@@ -45,7 +45,7 @@ def keys_at_ranks(df: DataFrame, key: str, ranks: Sequence[int]) -> list[int]:
             width = max(1, math.ceil((hi - lo + 1) / BUCKETS))
             widths.append(width)
             if lo < hi:
-                bucket = F.when((k >= F.lit(lo)) & (k <= F.lit(hi)), F.floor((k - F.lit(lo)) / F.lit(width)))
+                bucket = F.when((k >= F.lit(lo)) & (k <= F.lit(hi)), F.expr(f"({row_key} - ({lo}L)) div {width}L"))
                 parts.append(F.struct(F.lit(t).alias("t"), bucket.cast("long").alias("b")))
         counted = (df.select(F.inline(F.array(*parts))).where(F.col("b").isNotNull())
                    .groupBy("t", "b").count().collect())

@@ -17,7 +17,7 @@ from cabcast.operators import bootstrap as boot
 from cabcast.operators import metrics
 from cabcast.operators import registry
 from cabcast.plans.modeling import registered_versions
-from cabcast.storage import append_new, read_if_exists, read_table, table_path
+from cabcast.storage import append_new, cut_lineage, read_if_exists, read_table, table_path
 
 REPLICATES = 500
 SEED = 42
@@ -164,8 +164,9 @@ def compared_pair(spark: SparkSession, tables_dir: str, model_name: str = MODEL_
 def _version_pairs(spark, tables_dir, model_name, version):
     if version is None:
         version = compared_pair(spark, tables_dir, model_name)[1]
-    p = pairs(spark, tables_dir)
-    return p.where((F.col("model_name") == model_name) & (F.col("version") == int(version)))
+    if version is None:
+        return pairs(spark, tables_dir).limit(0)
+    return cut_lineage(pairs(spark, tables_dir).where((F.col("model_name") == model_name) & (F.col("version") == int(version))))
 
 
 def bootstrap_resample(spark: SparkSession, tables_dir: str, model_name: str = MODEL_NAME,
@@ -191,7 +192,7 @@ def bootstrap_mse_interval(spark: SparkSession, tables_dir: str, replicates: int
     All versions are resampled in one pass, independently (salted by version);
     the percentiles are exact over the replicates of each version.
     """
-    p = pairs(spark, tables_dir)
+    p = cut_lineage(pairs(spark, tables_dir))
     keys = ["model_name", "version"]
     reps = boot.bootstrap_mse(p, "prediction_id", keys, replicates, seed)
     bounds = reps.groupBy(*keys).agg(F.percentile("mse", F.array(F.lit(0.025), F.lit(0.975))).alias("q"))
@@ -211,7 +212,8 @@ def two_sample_ttest(spark: SparkSession, tables_dir: str, model_name: str = MOD
         champion, challenger = compared_pair(spark, tables_dir, model_name)
         version_a = challenger if version_a is None else version_a
         version_b = champion if version_b is None else version_b
-    p = pairs(spark, tables_dir).where(F.col("model_name") == model_name).withColumn("se", metrics.squared_error())
+    compared = F.col("version").isin([v for v in (version_a, version_b) if v is not None])
+    p = pairs(spark, tables_dir).where((F.col("model_name") == model_name) & compared).withColumn("se", metrics.squared_error())
     stats = boot.two_sample_stats(p, "version", "se", version_a, version_b)
     return boot.pooled_t_test(stats, alternative).select(
         "n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value")

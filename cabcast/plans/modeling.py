@@ -145,7 +145,7 @@ def linear_regression(spark: SparkSession, tables_dir: str, alpha: float = ONE_F
     so all three fits come from a single partial aggregate over the rides.
     """
     r = read_table(spark, tables_dir, "ride_records").select("ride_id", "distance", "price")
-    r = prep.distinct_by(r, "ride_id").where(F.col("distance").isNotNull() & F.col("price").isNotNull())
+    r = r.distinct().where(F.col("distance").isNotNull() & F.col("price").isNotNull())
     m = r.agg(F.covar_pop("distance", "price").alias("cov"), F.var_pop("distance").alias("var"),
               F.avg("distance").alias("mx"), F.avg("price").alias("my"))
     kinds = F.array(*[F.struct(F.lit(p).alias("penalty"), F.lit(rho).alias("l1_ratio"))
@@ -218,7 +218,7 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, n_trials: int =
     moms, shift, _ = tuning.fold_moments(rows, levels, k)
     trials = tuning.search(spark, moms, shift, n_trials, seed, k)
     path = trials_path or table_path(spark, "search_trials", tables_dir)
-    append_new(trials.withColumn("seed", F.lit(seed)), path, ["seed", "trial"])
+    trials.withColumns({"seed": F.lit(seed), "folds": F.lit(k), "searched_at": F.current_timestamp()}).write.mode("append").parquet(path)
     return trials
 
 

@@ -53,7 +53,7 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_rides(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """One row per ride_id with the given columns (copies share every value)."""
-    return prep.distinct_by(rides(spark, tables_dir).select("ride_id", *cols), "ride_id")
+    return rides(spark, tables_dir).select("ride_id", *cols).distinct()
 
 
 def features(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:

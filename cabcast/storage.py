@@ -55,13 +55,14 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` reliably so later passes re-read it instead of recomputing.
+    """Write `df` to the shared folder and read it back, so later passes start there instead of recomputing.
 
-    Uses a reliable checkpoint in the shared folder, which survives the loss of
-    executors (unlike a local checkpoint or a cache).
+    The files are columnar, so each pass reads only its columns, and they
+    survive the loss of executors (unlike a local checkpoint or a cache).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(spark: SparkSession, name: str, scope: str) -> str:

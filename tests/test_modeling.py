@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabcast.config import NUMERIC
 from cabcast.operators import features as feat
@@ -107,12 +108,11 @@ def test_search_scores_equal_cross_validation(spark, data_root):
         assert abs(score - t["score"]) <= 1e-4 * abs(score)
 
 
-def test_levels_are_sorted_and_bounded(spark, monkeypatch):
+def test_levels_are_sorted_and_complete(spark):
     rows = spark.createDataFrame([("b", "x"), ("a", None), ("c", "x"), ("a", "y"), ("é", "x")], "u STRING, v STRING")
     assert feat.learn_levels(rows, ["u", "v"]) == {"u": ["a", "b", "c", "é"], "v": ["x", "y"]}
-    monkeypatch.setattr(feat, "MAX_LEVELS", 3)
-    with pytest.raises(ValueError, match="'u' has 4 levels"):
-        feat.learn_levels(rows, ["u", "v"])
+    many = spark.range(12_000).select(F.format_string("%05d", "id").alias("u"))
+    assert feat.learn_levels(many, ["u"]) == {"u": [f"{i:05d}" for i in range(12_000)]}
 
 
 def test_moment_triangles_rebuild_the_full_sums(spark):
