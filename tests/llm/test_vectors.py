@@ -49,6 +49,21 @@ def test_repeated_rows_link_with_one_another(spark):
     assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"]) for r in found) == [(0, 3, 1), (1, 3, 1), (2, 3, 1), (2, 3, 1), (3, 0, 3)]
 
 
+def test_links_in_a_dense_region_without_other_links_are_found(spark):
+    """Made-up vectors that all lie close together; only the planted pairs reach the threshold."""
+    draw, pairs, dims = np.random.default_rng(5), 300, 64
+    centre = np.eye(dims)[0]
+    sides = draw.standard_normal((6000, dims)) * (1 - centre)
+    sides /= np.linalg.norm(sides, axis=1, keepdims=True)
+    sides[:pairs] = 0.75 * sides[pairs:2 * pairs] + np.sqrt(1 - 0.75 ** 2) * sides[:pairs]
+    dense = np.sqrt(0.85) * centre + np.sqrt(0.15) * sides
+    linked = cosines(dense) >= 0.95
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(dense.tolist())], "vec_id long, embedding array<double>")
+    found = similar_vectors.link_similar_vectors(table, threshold=0.95, window=8).toPandas().set_index("vec_id").sort_index()
+    assert linked.sum() > len(dense) + pairs
+    assert (found["n_links"] == linked.sum(axis=1) - 1).all()
+
+
 def test_nearest_are_found(table, vectors):
     found = nearest_vectors.nearest_neighbours(table, F.expr("vec_id % 20 = 0"), k=5, list_rows=32).toPandas()
     all_pairs = cosines(vectors)
