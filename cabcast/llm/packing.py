@@ -6,7 +6,7 @@ import heapq
 import os
 import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabcast.llm.tables import placed, with_total_before
+from cabcast.llm.tables import FILE, ROW, in_order, placed, stored, with_total_before
 
 REMEMBERED = 200_000
 AT_ONCE = 500
+STRETCH = 1000
+MOST_STRETCHES = 64
 SIGNS = string.punctuation.replace("'", "").encode()
 
 
@@ -73,27 +75,29 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer: bytes, end_id: int = 2, capacity: int = 4096) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, tokenizer: bytes, end_id: int = 2, capacity: int = 4096, order: Sequence[str] = ()) -> DataFrame:
     """Tokenise each text, append `end_id` and cut the ids into pieces of at most `capacity`.
 
     `docs` has doc_id and text (null: empty). `tokenizer` is the content of a tokenizers JSON
     file that suits `WordEncoder`. Returns doc_id, start (ids of the document before the piece),
-    length, ids (little-endian unsigned 32-bit) and doc_tokens.
+    length, ids (little-endian unsigned 32-bit), doc_tokens and the document's `order`, non-null longs.
     """
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", *order]
+
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, len(batch), AT_ONCE):
                 pieces, docs = [], batch.iloc[first:first + AT_ONCE]
-                for doc_id, text in zip(docs["doc_id"], docs["text"]):
+                for doc_id, text, *place in zip(docs["doc_id"], docs["text"], *(docs[name] for name in order)):
                     ids = encoder.ids(text) + end
                     for start in range(0, len(ids) // 4, capacity):
                         part = ids[4 * start:4 * (start + capacity)]
-                        pieces.append((doc_id, start, len(part) // 4, part, len(ids) // 4))
-                yield pd.DataFrame(pieces, columns=["doc_id", "start", "length", "ids", "doc_tokens"]).astype({"doc_id": "Int64"})
+                        pieces.append((doc_id, start, len(part) // 4, part, len(ids) // 4, *place))
+                yield pd.DataFrame(pieces, columns=names).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        encoded, "doc_id long, start long, length long, ids binary, doc_tokens long")
+    return docs.select("doc_id", "text", *order).mapInPandas(
+        encoded, ", ".join(f"`{name}` {'binary' if name == 'ids' else 'long'}" for name in names))
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -133,15 +137,49 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     The lengths' histogram, at most `capacity` rows, decides the packs; each piece then finds
     its place by its rank among the pieces of its length.
     """
-    spark = pieces.sparkSession
-    rows = placed(pieces, "pieces")
-    counts = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
-    plan = spark.createDataFrame(packing_plan(counts, capacity),
-                                 "length long, __from long, __to long, __first long, __packs long, __offset long")
-    return (with_total_before(rows, F.lit(1), "__rank", ["length"]).join(F.broadcast(plan), "length").where("__rank >= __from and __rank < __to")
+    return _in_packs(placed(pieces, "pieces"), capacity).select(*pieces.columns, "sequence_id", "offset")
+
+
+def _in_packs(rows: DataFrame, capacity: int, stretch: Sequence[str] = ()) -> DataFrame:
+    """Add sequence_id and offset to a placed table; the pieces of each `stretch` (no or one column) fill their own sequences."""
+    counts: dict[int, dict[int, int]] = {}
+    for *part, length, count in rows.groupBy(*stretch, "length").count().collect():
+        counts.setdefault(part[0] if part else 0, {})[length] = count
+    plan, opened = [], 0
+    for part in sorted(counts):
+        own = packing_plan(counts[part], capacity)
+        plan += [((part,) if stretch else ()) + (length, start, end, opened + first, packs, offset) for length, start, end, first, packs, offset in own]
+        opened += max(first + packs for _, _, _, first, packs, _ in own)
+    plan = rows.sparkSession.createDataFrame(plan, "".join(f"{name} long, " for name in stretch) +
+                                             "length long, __from long, __to long, __first long, __packs long, __offset long")
+    keys = [*stretch, "length"]
+    return (with_total_before(rows, F.lit(1), "__rank", keys).join(F.broadcast(plan), keys).where("__rank >= __from and __rank < __to")
             .withColumn("sequence_id", F.expr("__first + (__rank - __from) % __packs"))
-            .withColumn("offset", F.expr("__offset + length * ((__rank - __from) div __packs)"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+            .withColumn("offset", F.expr("__offset + length * ((__rank - __from) div __packs)")))
+
+
+def packed_in_order(pieces: DataFrame, order: Sequence[str], capacity: int = 4096, stretch: int = STRETCH) -> DataFrame:
+    """Like `packed`, with sequences numbered in the pieces' `order`, whose columns are dropped.
+
+    Pieces share a sequence only with others of their stretch of the order, about `stretch`
+    sequences long (or one of MOST_STRETCHES equal ones, if that is longer), so that what
+    changes along the order changes along the sequences too. Within a stretch, sequences follow the
+    mean position of their tokens. Only the pieces' places are sorted, not their ids.
+    """
+    rows = placed(pieces, "pieces").withColumnsRenamed({FILE: "__piece_file", ROW: "__piece_row"})
+    line = in_order(rows.select("__piece_file", "__piece_row", "length", *order), [*order, "__piece_file", "__piece_row"], "order")
+    tokens = line.agg(F.sum("length")).first()[0] or 0
+    each = max(stretch * capacity, -(-tokens // MOST_STRETCHES))
+    line = (with_total_before(line, F.col("length"), "__before").withColumn("__stretch", F.expr(f"__before div {each}")))
+    line = stored(_in_packs(line, capacity, ["__stretch"]).select(
+        "__piece_file", "__piece_row", "length", "__stretch", "__before", "sequence_id", "offset"), "packs")
+    middle = F.sum(F.col("length") * (F.col("__before") + F.col("length") / 2)) / F.sum("length")
+    sequences = line.groupBy("__stretch", "sequence_id").agg(middle.alias("__middle"))
+    numbers = with_total_before(in_order(sequences, ["__stretch", "__middle", "sequence_id"], "sequences"), F.lit(1), "__number")
+    line = line.join(numbers.select("sequence_id", "__number"), "sequence_id").select(
+        "__piece_file", "__piece_row", F.col("__number").alias("sequence_id"), "offset")
+    return rows.join(line, ["__piece_file", "__piece_row"]).select(
+        *(c for c in pieces.columns if c not in order), "sequence_id", "offset")
 
 
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> bytes:

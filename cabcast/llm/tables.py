@@ -25,11 +25,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def placed(df: DataFrame, purpose: str) -> DataFrame:
-    """`stored(df)` with each row's place: FILE, the number of its file, and ROW, its index there."""
+def with_places(df: DataFrame) -> DataFrame:
+    """Add each row's place to a table read from files Spark wrote: FILE, the number of its file, and ROW, its index there."""
     numbers = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)-.*-c(\d+)", 1).cast("long")
     parts = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)-.*-c(\d+)", 2).cast("long")
-    return stored(df, purpose).select("*", (numbers * 1000 + parts).alias(FILE), F.col("_metadata.row_index").alias(ROW))
+    return df.select("*", (numbers * 1000 + parts).alias(FILE), F.col("_metadata.row_index").alias(ROW))
+
+
+def placed(df: DataFrame, purpose: str) -> DataFrame:
+    """`stored(df)` with each row's place."""
+    return with_places(stored(df, purpose))
 
 
 def in_order(df: DataFrame, order: Sequence[str], purpose: str) -> DataFrame:

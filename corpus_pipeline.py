@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcast.llm import fingerprints, mixing, packing, quality, toxicity
-from cabcast.llm.tables import stored
+from cabcast.llm.tables import FILE, ROW, stored, with_places
 from cabcast.storage import read_table
 
 
@@ -33,8 +33,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in training sequences."""
-    return packing.packed(packing.tokenised_pieces(docs, packing.tokenizer_file()))
+    """Token ids of all documents, placed in training sequences that follow the order of the stored `docs`."""
+    order = ["training_file", "training_row"]
+    docs = with_places(docs).withColumnsRenamed({FILE: order[0], ROW: order[1]})
+    return packing.packed_in_order(packing.tokenised_pieces(docs, packing.tokenizer_file(), order=order), order)
 
 
 STAGES = [

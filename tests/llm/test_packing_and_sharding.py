@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cabcast.llm import packing, sharding
+from cabcast.llm.tables import in_order
 
 SCHEMA = "doc_id long, text string, length int, shard int"
 TEXTS = [None, "", "  ", "Plain words, then more!", "Don't stop; 's 12.5 ½ <|endoftext|>. <|ENDOFTEXT|> End.", "É. é! “quoted.” …?!",
@@ -38,6 +40,22 @@ def test_pieces_give_back_the_tokenizers_ids(docs):
     assert rows["length"].sum() > 0.9 * 4096 * (rows["sequence_id"].max() + 1)
 
 
+@pytest.mark.parametrize("stretch", [10, 1000])
+def test_sequences_follow_the_order_of_the_stored_documents(spark, stretch, monkeypatch):
+    draw = random.Random(6)
+    docs = spark.createDataFrame([(i, "word " * draw.randrange(1, 1500), 0, 0) for i in range(1500)], SCHEMA)
+    monkeypatch.setattr(packing.packed_in_order, "__defaults__", (4096, stretch))
+    rows = corpus_pipeline.pack_sequences(spark, in_order(docs, ["doc_id"], "docs").select(docs.columns), "").toPandas()
+    assert len(rows) == 1500 and rows["length"].sum() > 0.9 * 4096 * (rows["sequence_id"].max() + 1)
+    ends = rows.sort_values(["sequence_id", "offset"]).groupby("sequence_id")[["offset", "length"]].apply(
+        lambda own: (own["offset"] + own["length"]).tolist()[:-1] == own["offset"].tolist()[1:])
+    assert ends.all() and rows["sequence_id"].nunique() == rows["sequence_id"].max() + 1
+    middle = rows.groupby("sequence_id")["doc_id"].mean()
+    assert np.corrcoef(middle.index, middle)[0, 1] > 0.9
+    if stretch == 10:
+        assert rows.groupby("sequence_id")["doc_id"].agg(np.ptp).max() < 200
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_plan_places_every_length_once(seed):
     draw = random.Random(seed)
