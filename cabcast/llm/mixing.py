@@ -28,15 +28,16 @@ def source_targets(rows: DataFrame, schedules: Sequence[tuple[float, float]], mo
     A linear schedule's integral is the mean of its ends; the targets share the total size by it.
     None exceeds `most_copies` times its source's size: the excess goes to the others by weight.
     A source's documents queue in BINS bins by their draw; `queue` has the words before each
-    bin's middle.
+    bin and those in it.
     """
     bins = rows.groupBy("source", F.pmod("draw", F.lit(BINS)).cast("int").alias("bin")).agg(F.sum("size").alias("words"))
-    middle = F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words") / 2
-    sizes = (bins.withColumn("middle", middle).groupBy("source")
-             .agg(F.sum("words").alias("source_size"), F.map_from_entries(F.collect_list(F.struct("bin", "middle"))).alias("middles"))
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("bin")) - F.col("words")
+    sizes = (bins.withColumn("before", before).groupBy("source")
+             .agg(F.sum("words").alias("source_size"),
+                  F.map_from_entries(F.collect_list(F.struct("bin", F.struct("before", "words")))).alias("places"))
              .withColumn("unnamed", F.col("source").isNull()))
     sources = with_total_before(in_order(sizes, ["unnamed", "source"], "sources"), F.lit(1), "number")
-    queue = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda bin: F.try_element_at("middles", bin)).alias("queue")
+    queue = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda bin: F.try_element_at("places", bin)).alias("queue")
     turn = (F.col("number") % len(schedules)).cast("int")
     start, end = (F.element_at(F.array(*map(F.lit, ends)), turn + 1) for ends in zip(*schedules))
     sources = stored(sources.select("source", "number", "source_size", queue, start.alias("start"), end.alias("end"))
@@ -56,13 +57,16 @@ def training_time(part: Column) -> Column:
 
 
 def with_times(rows: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
-    """Add source_size, target and times to `rows` (source and draw).
+    """Add source_size, target and times to `rows` (source, size and draw).
 
-    A source's queue is taken again and again until its target is met, to within half a bin or
-    half a document, whichever is more. `times` holds, for each copy taken, the training time
-    from 0 to 1 at which the source's cumulative demand reaches it.
+    A source's queue is taken again and again until its target is met, to within a bin or half a
+    document, whichever is more. The rest of its draw places a document within its bin. `times`
+    holds, for each copy taken, the training time from 0 to 1 at which the source's cumulative
+    demand reaches the document's middle.
     """
-    middle = F.get("queue", F.pmod("draw", F.lit(BINS)).cast("int"))
+    place = F.get("queue", F.pmod("draw", F.lit(BINS)).cast("int"))
+    within = F.shiftrightunsigned("draw", BINS.bit_length() - 1) / 2.0 ** (65 - BINS.bit_length())
+    middle = place["before"] + F.col("size") / 2 + within * (place["words"] - F.col("size"))
     copies = F.transform(F.sequence(F.lit(0), F.lit(most_copies - 1)), lambda turn: turn * F.col("source_size") + middle)
     times = F.transform(F.filter(copies, lambda at: at < F.col("target")), lambda at: training_time(at / F.col("target")))
     return (rows.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
@@ -88,7 +92,7 @@ def mixed(docs: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULES,
     """
     targets = source_targets(with_words(docs.select("doc_id", "text", "source")), schedules, most_copies)
     names = [f"c{i}" for i in range(len(docs.columns))]
-    rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)), "source", F.xxhash64("doc_id", "text").alias("draw"))
-    copies = with_times(rows, targets, most_copies).select(*names, "draw", F.explode("times").alias("time"))
+    rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)), "doc_id", "text", "source")
+    copies = with_times(with_words(rows).drop("doc_id", "text"), targets, most_copies).select(*names, "draw", F.explode("times").alias("time"))
     ordered = copies.repartitionByRange("time", "draw").sortWithinPartitions("time", "draw")
     return ordered.select(*(F.col(n).alias(c) for c, n in zip(docs.columns, names)))

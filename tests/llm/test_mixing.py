@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import pytest
 
 from cabcast.llm import mixing
@@ -49,6 +51,13 @@ def test_weights_change_over_time(docs):
     assert order[half:].count("s2") > 1.2 * order[:half].count("s2")
 
 
+def test_sources_alternate_at_every_point_of_the_order(spark):
+    rows = [(i, "word", f"s{i % 2}", "", 0) for i in range(40_000)]
+    order = [r["source"] for r in mixing.mixed(spark.createDataFrame(rows, SCHEMA)).select("source").collect()]
+    longest = max(len(list(run)) for source, run in groupby(order) if source == "s1")
+    assert longest < 20
+
+
 def test_empty_table(spark):
     assert mixing.mix_plan(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mixing.mixed(spark.createDataFrame([], SCHEMA)).count() == 0
