@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.llm.components import connected
@@ -99,23 +99,46 @@ def group_by_fingerprint(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     empty and blank texts have fingerprint zero and are linked like any other. Rows without
     an id keep it null; their component's id is the smallest that exists, or null.
     """
-    fingerprint = F.pandas_udf(lambda texts: pd.Series([simhash(t, shingle) for t in texts], dtype="int64"), "long")
-    rows = stored(docs.select("doc_id", fingerprint("text").alias("print")), "fingerprints")
+    return _grouped(docs, shingle, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _fingerprint(shingle: int) -> Column:
+    return F.pandas_udf(lambda texts: pd.Series([simhash(t, shingle) for t in texts], dtype="int64"), "long")("text")
+
+
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """doc_id, print, component_id and root, which differs between groups even where they share their smallest doc_id."""
+    rows = stored(docs.select("doc_id", _fingerprint(shingle).alias("print")), "fingerprints")
     prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     groups = connected(links(prints, radius)).withColumnRenamed("node", "print")
     first = prints.join(groups, "print").groupBy("root").agg(F.min("first_id").alias("group_id"))
     prints = (prints.join(groups.join(first, "root"), "print", "left")
-              .select("print", F.coalesce("group_id", "first_id").alias("component_id")))
-    return rows.join(prints, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+              .select("print", F.coalesce("group_id", "first_id").alias("component_id"), F.coalesce("root", "print").alias("root")))
+    return rows.join(prints, "print").select("doc_id", "print", "component_id", "root")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The rows of `docs` without near-duplicates: of each group, the row with the smallest doc_id stays.
 
     Of repeated rows with that id one stays; rows without an id stay, since they can't be told apart.
+    Rows that share an id but not their fingerprint are judged one by one.
     """
-    groups = stored(group_by_fingerprint(docs, shingle, radius).select("doc_id", "component_id"), "groups")
+    groups = stored(_grouped(docs, shingle, radius), "groups")
+    several = stored(groups.where("doc_id is not null").groupBy("doc_id").agg(F.min("print").alias("low"), F.max("print").alias("high"))
+                     .where("low <> high").select("doc_id"), "several")
+    if several.isEmpty():
+        return _first_of_each(docs, groups)
+    first = (groups.where("doc_id = component_id").join(several, "doc_id", "left_semi")
+             .groupBy("doc_id", "root").agg(F.min("print").alias("__print")))
+    own = (docs.join(several, "doc_id", "left_semi").withColumn("__print", _fingerprint(shingle))
+           .join(first, ["doc_id", "__print"], "left_semi").dropDuplicates(["doc_id", "__print"]))
+    return (_first_of_each(docs.join(several, "doc_id", "left_anti").select(docs.columns), groups.join(several, "doc_id", "left_anti"))
+            .union(own.select(docs.columns)))
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """`keep_one_of_each` where rows with the same id have the same fingerprint."""
     repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     marked = stored(groups.where("doc_id <> component_id").select("doc_id").distinct().withColumn("first", F.lit(False))
                     .union(repeated.withColumn("first", F.lit(True))), "marked")

@@ -69,3 +69,10 @@ def test_one_row_of_each_group_stays(spark, texts):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == sorted(set(groups.values()))
     assert fingerprints.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_the_same_id_are_judged_one_by_one(spark):
+    """Made-up rows: the id 5 repeats one text of a group and is the first of another group."""
+    rows = [(1, "a b c d"), (5, "a b c d"), (5, "p q r s"), (9, "p q r s"), (5, "p q r s"), (7, "k l m n"), (7, "w x y z")]
+    kept = fingerprints.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d"), (5, "p q r s"), (7, "k l m n"), (7, "w x y z")]
