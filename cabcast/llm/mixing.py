@@ -77,12 +77,14 @@ def mix_plan(docs: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDUL
     """How much of each document the mix takes: one row per input row.
 
     `docs` has doc_id, text and source; other columns are ignored. Returns doc_id, size,
-    source_size, target and taken, words that the mix takes of the document with repeats counted.
+    source_size, target, taken, words that the mix takes of the document with repeats counted, and
+    times, the training time from 0 to 1 of each copy. Rows are sorted by their first time, those not taken first.
     Documents without words add nothing; a null source is a source of its own, the last.
     """
     rows = stored(with_words(docs.select("doc_id", "text", "source")).drop("text"), "mix")
-    return with_times(rows, source_targets(rows, schedules, most_copies), most_copies).select(
-        "doc_id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"))
+    plan = with_times(rows, source_targets(rows, schedules, most_copies), most_copies).withColumn("first", F.get("times", F.lit(0)))
+    return plan.repartitionByRange("first", "draw").sortWithinPartitions("first", "draw").select(
+        "doc_id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"), "times")
 
 
 def mixed(docs: DataFrame, schedules: Sequence[tuple[float, float]] = SCHEDULES, most_copies: int = MOST_COPIES) -> DataFrame:

@@ -58,6 +58,12 @@ def test_sources_alternate_at_every_point_of_the_order(spark):
     assert longest < 20
 
 
+def test_plan_is_sorted_by_training_time(docs):
+    times = [r["times"] for r in mixing.mix_plan(docs).collect()]
+    first = [own[0] for own in times if own]
+    assert first == sorted(first) and 0 <= first[0] and max(map(max, filter(None, times))) <= 1
+
+
 def test_empty_table(spark):
     assert mixing.mix_plan(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mixing.mixed(spark.createDataFrame([], SCHEMA)).count() == 0
