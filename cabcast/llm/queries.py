@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.llm import fingerprints, mixing, nearest_vectors, packing, quality, sharding, similar_vectors, toxicity, url_rules
+from cabcast.llm import (alignment, fingerprints, mixing, nearest_vectors, packing, phrases, quality, sharding, similar_vectors, text_rules,
+                         toxicity, url_rules)
 from cabcast.storage import read_table
 
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -72,3 +73,20 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, by source weights of 5, 2 and 1."""
     return mixing.mix_plan(read_table(spark, tables_dir, "documents"))
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, base rules and n-gram verdict of every document, by a model fitted on the table's labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    return text_rules.judge_quality(docs, text_rules.ngram_model(docs, read_table(spark, tables_dir, "labels")))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer meet in every document."""
+    return alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), packing.tokenizer_file(name="byte_bpe_50k.json"),
+                                      packing.tokenizer_file(name="piece_bpe_32k.model"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of 2 or 3 words of each language whose words attract each other most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
