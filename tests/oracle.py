@@ -8,15 +8,14 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("ride_records", "weather_readings", "fare_predictions", "batch_log", "model_versions",
-          "tuning_trials", "promotion_events")
-
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
+    for file in os.listdir(tables_dir):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f'CREATE VIEW "{name}" AS SELECT * FROM read_parquet(\'{os.path.join(tables_dir, file)}\')')
     return con.execute(sql).fetchdf()
 
 
