@@ -15,8 +15,10 @@ from cabcast.llm.tables import stored
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 ONE_BREAK = bytes.maketrans(BREAKS, b"\n" * len(BREAKS))
-BLOCK_WORDS = 2_000_000
-OCCURRENCES = "block long, lang string, places binary, first array<long>, second array<long>, n array<int>"
+BLOCK_WORDS = 1_000_000
+PART_WORDS = 2_000_000
+# What occurs at each position of a block, as an index into `ids`; -1 for nothing frequent and between pieces.
+OCCURRENCES = "block long, places binary, ids array<long>"
 
 PHRASES_SQL = r"""
 with pieces as (
@@ -77,23 +79,94 @@ def word_occurrences(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(by_block, "block long, lang string, places binary, word array<string>, n array<int>")
 
 
-def joined_with_next(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-    """Join the block's frequent occurrences with those one position on in the same piece.
+def _relation(block: int, ids: np.ndarray) -> pd.DataFrame:
+    """A row of OCCURRENCES from the id at each position, -1 for none."""
+    index, different = pd.factorize(ids)
+    return pd.DataFrame([{"block": block, "places": np.where(ids < 0, -1, index).astype(np.int32).tobytes(), "ids": different}])
 
-    `found` numbers (id) the items of the block that are frequent in the corpus; the others drop
-    out. Both sides lie in the order of their positions, so the join is one step along them.
-    """
+
+def frequent_words(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """The block's occurrences of words that are frequent in the corpus: those `found` gives an id."""
     row = block.iloc[0]
+    ids = np.full(row["size"] + 1, -1, dtype=np.int64)  # the last entry stands for the places without a word
+    ids[found["item"]] = found["id"]
+    return _relation(row["block"], ids[np.frombuffer(row["places"], dtype=np.int32)])
+
+
+def with_next(row: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join a block's occurrences with those one position on in the same piece.
+
+    Both sides lie in the order of their positions, so the join is one step along them. Returns
+    the positions where both are there and the two ids.
+    """
     places = np.frombuffer(row["places"], dtype=np.int32)
-    ids, kept = np.sort(found["id"].to_numpy()), np.full(len(row["n"]) + 1, -1, dtype=np.int64)
-    kept[found["item"]] = np.searchsorted(ids, found["id"])
-    here = kept[places]  # the last entry stands for -1
-    pair = np.where((here[:-1] >= 0) & (here[1:] >= 0), here[:-1] * len(ids) + here[1:], -1)
-    index, pairs = pd.factorize(pair[pair >= 0])
-    places = np.full(len(pair), -1, dtype=np.int32)
-    places[pair >= 0] = index
-    return pd.DataFrame([{"block": row["block"], "lang": row["lang"], "places": places.tobytes(), "first": ids[pairs // max(len(ids), 1)],
-                          "second": ids[pairs % max(len(ids), 1)], "n": np.bincount(index, minlength=len(pairs)).astype(np.int32)}])
+    at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
+    return at, row["ids"][places[at]], row["ids"][places[at + 1]]
+
+
+def _numbered(*pairs: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """For lists of pairs (first and second ids), a number of each pair that is the same for equal ones in all lists."""
+    first, _ = pd.factorize(np.concatenate([first for first, _ in pairs]))
+    second, seconds = pd.factorize(np.concatenate([second for _, second in pairs]))
+    number, _ = pd.factorize(first * max(len(seconds), 1) + second)
+    return np.split(number, np.cumsum([len(first) for first, _ in pairs])[:-1])
+
+
+def frequent_groups(occurrences: DataFrame, at_least: int) -> DataFrame:
+    """Groups of an occurrence and the next one that occur `at_least` times in the corpus.
+
+    Returns rows of arrays first, second, id and a (occurrences): those with a `block` list the
+    groups which that block holds, those without list each group once. Blocks send each of their
+    different groups once, in columns, to the part of the groups that its hash names; parts are as
+    many as keep them small.
+    """
+    parts = int(occurrences.agg(F.sum(F.length("places"))).first()[0] or 0) // (4 * PART_WORDS) + 1
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                _, first, second = with_next(row)
+                number, = _numbered((first, second))
+                _, one = np.unique(number, return_index=True)
+                n, first, second = np.bincount(number), first[one], second[one]
+                part = ((first * 0x9E3779B1 + second) * 0x85EBCA6B >> 20) % parts
+                order = np.lexsort((second, first, part))
+                cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+                yield pd.DataFrame([{"part": part[own[0]], "block": row["block"], "first": first[own].tobytes(), "second": second[own].tobytes(),
+                                     "n": n[own].astype(np.int32).tobytes()} for own in np.split(order, cuts[1:]) if len(own)],
+                                   columns=["part", "block", "first", "second", "n"])
+
+    def counted(rows: pd.DataFrame) -> pd.DataFrame:
+        first, second, n = (np.frombuffer(b"".join(rows[name]), dtype=kind) for name, kind in (("first", np.int64), ("second", np.int64), ("n", np.int32)))
+        number, = _numbered((first, second))
+        total = np.zeros(number.max() + 1, dtype=np.int64)
+        np.add.at(total, number, n)
+        _, one = np.unique(number, return_index=True)
+        blocks = np.split(np.arange(len(first)), np.cumsum(rows["n"].map(len) // 4)[:-1])
+        found = []
+        for block, own in [(None, one), *zip(rows["block"], blocks)]:
+            own = own[total[number[own]] >= at_least]
+            if len(own):
+                found.append({"block": block, "first": first[own], "second": second[own], "a": total[number[own]],
+                              "id": (int(rows["part"].iloc[0]) << 32) + number[own]})
+        return pd.DataFrame(found, columns=["block", "first", "second", "id", "a"]).astype({"block": "Int64"})
+
+    return (occurrences.mapInPandas(dealt, "part long, block long, first binary, second binary, n binary").groupBy("part")
+            .applyInPandas(counted, "block long, first array<long>, second array<long>, id array<long>, a array<long>"))
+
+
+def longer_occurrences(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """The block's occurrences joined with the next ones, where the two form a group that `found` lists."""
+    row = block.iloc[0]
+    at, first, second = with_next(row)
+    ids = np.full(max(len(row["places"]) // 4 - 1, 0), -1, dtype=np.int64)
+    if len(found):
+        groups = [np.concatenate(found[name].to_list()) for name in ("first", "second", "id")]
+        known, here = _numbered((groups[0], groups[1]), (first, second))
+        id_of = np.full(max(known.max(), here.max(initial=0)) + 1, -1, dtype=np.int64)
+        id_of[known] = groups[2]
+        ids[at] = id_of[here]
+    return _relation(row["block"], ids)
 
 
 def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, absorbed_at: int = 50, most: int = 2000) -> DataFrame:
@@ -123,19 +196,20 @@ def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, absorbed
     phrases = stored(words.groupBy("lang", "word").agg(count).where(frequent).select(
         "lang", F.monotonically_increasing_id().alias("id"), F.array("word").alias("words"), "a", none.alias("starts"), none.alias("ends")), "phrases")
     found = words.join(phrases.select("lang", F.col("words")[0].alias("word"), "id"), ["lang", "word"]).select("block", "item", "id")
-    lengths = []
+    occurrences = blocks.select("block", "places", F.size("word").alias("size"))
+    occurrences, lengths = stored(with_items(occurrences, found, frequent_words, OCCURRENCES), "occurrences"), []
     for length in range(2, longest + 1):
-        blocks = stored(with_items(blocks, found, joined_with_next, OCCURRENCES), "occurrences")
-        pairs = items(blocks, "first", "second", "n").repartition("first", "second")
-        groups = stored(pairs.groupBy("first", "second").agg(count).where(frequent).withColumn("id", F.monotonically_increasing_id()), "groups")
+        groups = stored(frequent_groups(occurrences, at_least), "groups")
+        each = groups.where("block is null").select(F.explode(F.arrays_zip("first", "second", "id", "a")).alias("one")).select("one.*")
         left = phrases.select(F.col("id").alias("first"), "lang", "words", F.concat("starts", F.array("a")).alias("starts"))
         right = phrases.select(F.col("id").alias("second"), F.element_at("words", -1).alias("last"), F.concat(F.array("a"), "ends").alias("ends"))
-        shorter, phrases = phrases, stored(groups.join(left, "first").join(right, "second").select(
+        shorter, phrases = phrases, stored(each.join(left, "first").join(right, "second").select(
             "lang", "id", F.concat("words", F.array("last")).alias("words"), "a", "starts", "ends", "first", "second"), "phrases")
         if length > 2:
             lengths.append(_not_absorbed(shorter, phrases, absorbed_at))
         if length < longest:
-            found = pairs.join(groups.select("first", "second", "id"), ["first", "second"]).select("block", "item", "id")
+            found = groups.where("block is not null").select("block", "first", "second", "id")
+            occurrences = stored(with_items(occurrences, found, longer_occurrences, OCCURRENCES), "occurrences")
     lengths.append(phrases)
     kept = lengths[0]
     for more in lengths[1:]:

@@ -44,6 +44,7 @@ def plain_collocations(rows: list[tuple[str | None, str | None]], longest: int,
 @pytest.mark.parametrize("longest", [2, 3, 5])
 def test_collocations_equal_plain_counts(spark, monkeypatch, longest):
     monkeypatch.setattr(phrases, "BLOCK_WORDS", 300)
+    monkeypatch.setattr(phrases, "PART_WORDS", 700)
     draw = random.Random(longest)
     words = ["The", "the", "a", "É", "new york city", "new york", "\tblank ", "it's", "long" * 500, "x\x85y"]
     rows = [("".join(draw.choice(words) + draw.choice([" ", " ", " ", ". ", "\n", ";"]) for _ in range(draw.randrange(40))), draw.choice(["en", "de", None]))
