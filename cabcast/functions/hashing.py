@@ -31,17 +31,6 @@ def uniform(purpose: str, seed: int, *keys: str | Column) -> Column:
     return unit_interval(key_hash(purpose, seed, *keys))
 
 
-def uniform_given(h: str | Column, *keys: str | Column) -> Column:
-    """Uniform [0, 1) double from a precomputed key hash and further keys.
-
-    When one row expands into many (a pair into its bootstrap replicates),
-    hashing the row's keys once and only (hash, replicate) per expanded row
-    keeps the per-row work to one 64-bit hash.
-    """
-    cols = [F.col(k) if isinstance(k, str) else k for k in (h, *keys)]
-    return unit_interval(F.xxhash64(*cols))
-
-
 def md5_uniform(purpose: str, seed: int, key: str | Column) -> Column:
     """Uniform [0, 1) double from the first 32 bits of md5('purpose:seed:key').
 

@@ -1,8 +1,4 @@
-"""Statistical column expressions: Poisson(1) draws and the Student t distribution.
-
-Both are plain Spark expressions, so bootstrap weights and p-values are
-computed inside the query plan without Python UDFs.
-"""
+"""The Student t distribution as a plain Spark expression, so p-values need no Python UDF."""
 
 from __future__ import annotations
 
@@ -11,27 +7,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Poisson(1) cumulative probabilities P(X <= k) for k = 0..16; the tail beyond
-# 16 has probability below 1e-14.
-_POISSON1_CDF = []
-_acc = 0.0
-for _k in range(17):
-    _acc += math.exp(-1.0) / math.factorial(_k)
-    _POISSON1_CDF.append(_acc)
-
 # From this many degrees of freedom on the normal transformation below is exact to about
 # 1e-12 relative; the finite series would need df/2 terms and lose small tails to rounding.
 SERIES_DF_LIMIT = 1_000
 
 
-def poisson1(u: Column) -> Column:
-    """Poisson(1) count from a uniform [0, 1) value by inverting the CDF."""
-    expr = F.when(u < F.lit(_POISSON1_CDF[0]), F.lit(0))
-    for k, p in enumerate(_POISSON1_CDF[1:], start=1):
-        expr = expr.when(u < F.lit(p), F.lit(k))
-    return expr.otherwise(F.lit(len(_POISSON1_CDF)))
-
-
 def _normal_upper_tail(z: Column) -> Column:
     """P(Z > z) for z >= 0, accurate relative to the result.
 

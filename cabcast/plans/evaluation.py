@@ -161,6 +161,17 @@ def compared_pair(spark: SparkSession, tables_dir: str, model_name: str = MODEL_
     return (vs[1] if len(vs) > 1 else None), vs[0]
 
 
+def champion_before(decisions: DataFrame, model_name: str, challenger: int) -> int | None:
+    """The version in production when the challenger was first decided on, or now if it never was."""
+    own = decisions.where((F.col("model_name") == model_name))
+    first = own.where(F.col("challenger_version") == int(challenger)).agg(F.min("seq")).first()[0]
+    earlier = own.where(F.col("promoted") & (F.col("challenger_version") != int(challenger)))
+    if first is not None:
+        earlier = earlier.where(F.col("seq") < first)
+    found = earlier.agg(F.max_by("challenger_version", "seq")).first()[0]
+    return None if found is None else int(found)
+
+
 def _version_pairs(spark, tables_dir, model_name, version):
     if version is None:
         version = compared_pair(spark, tables_dir, model_name)[1]
@@ -171,7 +182,7 @@ def _version_pairs(spark, tables_dir, model_name, version):
 
 def bootstrap_resample(spark: SparkSession, tables_dir: str, model_name: str = MODEL_NAME,
                        version: int | None = None, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
-    """Poisson bootstrap draw counts per (replicate, prediction) of one version's pairs."""
+    """Bootstrap draw counts per (replicate, prediction) of one version's pairs."""
     p = _version_pairs(spark, tables_dir, model_name, version)
     w = boot.resample_weights(p.select("prediction_id"), "prediction_id", replicates, seed)
     return w.select(F.col("replicate").cast("int"), "prediction_id", F.col("weight").cast("int"))
@@ -254,16 +265,16 @@ def evaluate_and_promote(spark: SparkSession, tables_dir: str, model_name: str =
     """Bootstrap test of a challenger against the champion; record the decision.
 
     Defaults: the challenger is the newest version with predictions, the
-    champion the production version before it. The decision row is appended
+    champion the version that was in production before it. The decision row is appended
     to the decision table (once per challenger); stages then follow from
     all decisions (see `promotion_history`).
     """
-    if champion is None or challenger is None:
-        ch, cl = compared_pair(spark, tables_dir, model_name)
-        champion = ch if champion is None else champion
-        challenger = cl if challenger is None else challenger
+    if challenger is None:
+        challenger = compared_pair(spark, tables_dir, model_name)[1]
     if challenger is None:
         raise ValueError(f"model {model_name!r} has no version to evaluate")
+    if champion is None:
+        champion = champion_before(decisions_table(spark, tables_dir, decisions_path), model_name, challenger)
     if champion is None:
         row = spark.createDataFrame(
             [(model_name, None, int(challenger), None, None, None, True)],
@@ -293,15 +304,22 @@ def decisions_table(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 
 def record_decision(spark: SparkSession, tables_dir: str, decision, path: str | None = None) -> None:
-    """Append a decision after all earlier ones; each pair of versions is decided only once."""
+    """Append a decision after all earlier ones; each pair of versions is decided only once.
+
+    It promotes the challenger only while the champion it was compared with is in production, so a
+    late comparison never archives a version it did not test.
+    """
     path = path or table_path(spark, "decisions", tables_dir)
     earlier = decisions_on(spark, path, decision["model_name"], decision["challenger"])
     if any(d["champion"] == decision["champion"] for d in earlier):
         return
-    top = decisions_table(spark, tables_dir, path).agg(F.max("seq").alias("s"), F.max("decision_id").alias("d")).first()
+    known = decisions_table(spark, tables_dir, path)
+    production = registry.production_versions(known).where(F.col("model_name") == decision["model_name"]).first()
+    promoted = decision["promoted"] and (production["production_version"] if production else None) == decision["champion"]
+    top = known.agg(F.max("seq").alias("s"), F.max("decision_id").alias("d")).first()
     spark.createDataFrame(
         [((top["d"] or 0) + 1, decision["model_name"], (top["s"] or 0) + 1, decision["champion"], int(decision["challenger"]),
-          bool(decision["promoted"]), decision["champion_mse"], decision["challenger_mse"], decision["p_value"])],
+          bool(promoted), decision["champion_mse"], decision["challenger_mse"], decision["p_value"])],
         "decision_id BIGINT, model_name STRING, seq BIGINT, champion INT, challenger_version INT, promoted BOOLEAN, "
         "champion_mse DOUBLE, challenger_mse DOUBLE, p_value DOUBLE",
     ).withColumn("decided_at", F.current_timestamp()).write.mode("append").parquet(path)

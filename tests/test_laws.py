@@ -131,8 +131,7 @@ def test_bootstrap_laws(spark, data_root):
     n = pairs.count()
     assert n >= 1000
     w = E.bootstrap_resample(spark, tables, version=challenger)
-    totals = w.groupBy("replicate").agg(F.sum("weight").alias("t")).agg(F.avg("t")).first()[0]
-    assert abs(totals - n) <= 0.01 * n
+    assert [r["t"] for r in w.groupBy("replicate").agg(F.sum("weight").alias("t")).select("t").distinct().collect()] == [n]
     absent = 1 - w.count() / (500 * n)
     assert abs(absent - math.exp(-1)) <= 0.01
     se = pairs.select(((F.col("price") - F.col("prediction")) ** 2).alias("se")).toPandas()["se"].to_numpy()
@@ -209,18 +208,25 @@ def test_increment_replay_keeps_smallest_batch(spark, data_root):
     assert set(MEANS) <= set(out.columns)
 
 
-def test_promotion_moves_production(spark, data_root, tmp_path):
-    tables = _dir(data_root, "sf0.01")
-    path = str(tmp_path / "decisions")
-    champion, challenger = E.compared_pair(spark, tables)
-    decision = E.evaluate_and_promote(spark, tables, decisions_path=path).first()
-    assert (decision["champion"], decision["challenger"]) == (champion, challenger)
+@pytest.mark.parametrize("rejected, later", [(False, False), (True, False), (False, True)])
+def test_promotion_follows_the_decisions(spark, tmp_path, rejected, later):
+    # made-up history: 1 is in production, 2 may have been rejected, 3 errs least, 4 may be in production already
+    tables = str(tmp_path)
+    events = [(1, "m", 1, 1, True), (3, "m", 3, 3, False)] + [(2, "m", 2, 2, False)] * rejected + [(4, "m", 4, 4, True)] * later
+    spark.createDataFrame(events, "decision_id long, model_name string, seq long, challenger_version int, promoted boolean").withColumn(
+        "decided_at", F.current_timestamp()).write.parquet(f"{tables}/promotion_events.parquet")
+    spark.createDataFrame([(i, 10.0 + i % 5) for i in range(300)], "ride_id long, price double").write.parquet(f"{tables}/ride_records.parquet")
+    versions = [1, 3] + [2] * rejected
+    spark.createDataFrame([(1000 * v + i, i, "m", v, 10.0 + i % 5 + (4 - v) * (1 + i % 3)) for v in versions for i in range(300)],
+                          "prediction_id long, ride_id long, model_name string, version int, prediction double").withColumn(
+        "scored_at", F.current_timestamp()).write.parquet(f"{tables}/fare_predictions.parquet")
+    spark.createDataFrame([("m", v) for v in (1, 2, 3, 4)], "model_name string, version int").write.parquet(f"{tables}/model_versions.parquet")
+    path = f"{tables}/decisions"
+    decision = E.evaluate_and_promote(spark, tables, "m", decisions_path=path).first()
+    assert (decision["champion"], decision["challenger"], decision["promoted"]) == (1, 3, True)
     stages = {r["version"]: r["stage"] for r in E.model_stages(spark, tables, path).collect()}
-    production = [v for v, s in stages.items() if s == "Production"]
-    assert len(production) == 1
-    if decision["promoted"]:
-        assert production == [challenger]
-    E.evaluate_and_promote(spark, tables, decisions_path=path)
+    assert [v for v, stage in stages.items() if stage == "Production"] == [4 if later else 3]
+    E.evaluate_and_promote(spark, tables, "m", decisions_path=path)
     assert spark.read.parquet(path).count() == 1
 
 
@@ -271,4 +277,43 @@ def test_bootstrap_weights_ignore_partitioning(spark):
 
     one = weights(frame.coalesce(1))
     assert one == weights(frame.repartition(7)) == weights(frame.orderBy(F.desc("prediction_id")).repartition(3))
-    assert abs(sum(r[2] for r in one) / (20 * 300) - 1.0) < 0.1
+    assert sum(r[2] for r in one) == 20 * 300
+
+
+@pytest.mark.parametrize("step", [1, 8])
+def test_draws_over_many_ranges_are_exact_and_even(spark, monkeypatch, step):
+    monkeypatch.setattr(boot, "PAIRS_PER_RANGE", 50)
+    monkeypatch.setattr(boot, "STEP_BITS", step)
+    sizes = {1: 1, 2: 2, 3: 7, 4: 900, None: 60}
+    frame = spark.createDataFrame([(i, version) for version, n in sizes.items() for i in range(n)], "id BIGINT, version INT")
+    drawn = boot.resample_weights(frame, "id", replicates=300, salt=("version",)).toPandas()
+    drawn["version"] = drawn["version"].fillna(0)
+    totals = drawn.groupby(["version", "replicate"])["weight"].sum().unstack()
+    assert totals.shape == (5, 300) and all((totals.loc[version or 0] == n).all() for version, n in sizes.items())
+    own = drawn[drawn["version"] == 4].groupby("id")["weight"].sum()
+    assert abs(own.mean() - 300) < 1e-9 and 14 < own.std() < 21  # each pair is drawn about 300 times, give or take 17
+    assert abs(1 - len(drawn[drawn["version"] == 4]) / (300 * 900) - math.exp(-1)) < 0.01
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 7])
+def test_comparison_with_few_common_rides(spark, n):
+    # made-up fares: version 2 is nearer to the price on every ride
+    frame = spark.createDataFrame([("m", 1, 2, i, 10.0, 14.0 + i, 10.5 + i / 10) for i in range(n)],
+                                  "model_name STRING, champion INT, challenger INT, ride_id BIGINT, price DOUBLE, pred_champion DOUBLE, pred_challenger DOUBLE")
+    rows = boot.compare_versions(frame).collect()
+    assert [r["n_pairs"] for r in rows] == [n] * (n > 0)
+    if n == 1:
+        assert rows[0]["p_value"] is None and not rows[0]["promoted"]
+    elif n:
+        assert rows[0]["promoted"] and rows[0]["champion_mse"] > rows[0]["challenger_mse"]
+
+
+def test_t_test_with_an_empty_side(spark):
+    values = spark.createDataFrame([(1, 2.0), (1, 3.0), (1, 5.0)], "version INT, se DOUBLE")
+    row = boot.pooled_t_test(boot.two_sample_stats(values, "version", "se", 1, 2)).first()
+    assert (row["n_a"], row["n_b"], row["t"], row["p_value"]) == (3, 0, None, None)
+
+
+@pytest.mark.parametrize("job", [E.evaluate_and_promote, E.compare_all_version_pairs, E.two_sample_ttest])
+def test_promotion_jobs_on_the_smallest_tables(spark, data_root, job):
+    assert job(spark, _dir(data_root, "sf0.001")).count() > 0

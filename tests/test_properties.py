@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cabcast.functions import columns, temporal
-from cabcast.functions.stats import poisson1
 from cabcast.operators import prepare as prep
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -50,9 +49,3 @@ def test_calendar_parts_agree_with_python_utc(spark, ts):
     for t, row in zip(ts, out):
         when = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=math.floor(t))
         assert (row["d"], row["h"], row["w"]) == (when.strftime("%Y-%m-%d"), when.hour, when.weekday())
-
-
-def test_poisson_draws_have_mean_and_variance_one(spark):
-    u = spark.range(200000).select(((F.col("id") * 7919 % 200000) / F.lit(200000.0)).alias("u"))
-    stats = u.select(poisson1(F.col("u")).alias("k")).agg(F.avg("k"), F.var_pop("k"), F.avg((F.col("k") == 0).cast("double"))).first()
-    assert abs(stats[0] - 1) < 0.01 and abs(stats[1] - 1) < 0.02 and abs(stats[2] - math.exp(-1)) < 0.005
