@@ -184,48 +184,57 @@ def _exact_on_support(G: np.ndarray, q: np.ndarray, w: np.ndarray, l1: float, l2
     return cand
 
 
-def solve_penalised(G: np.ndarray, q: np.ndarray, alpha: float, rho: float,
-                    tol: float = 1e-12, max_sweeps: int = 100_000) -> np.ndarray:
+def _best_towards(H: np.ndarray, q: np.ndarray, l1: float, w: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The lowest of `target` and the points on the way from `w` to it where a coefficient becomes zero."""
+    turning = np.flatnonzero(w * target < 0)
+    share = np.append(w[turning] / (w[turning] - target[turning]), 1.0)
+    points = w + share[:, None] * (target - w)
+    points[np.arange(len(turning)), turning] = 0.0
+    return points[np.argmin(0.5 * np.einsum("ij,jk,ik->i", points, H, points) - points @ q + l1 * np.abs(points).sum(1))]
+
+
+def solve_penalised(G: np.ndarray, q: np.ndarray, alpha: float, rho: float, max_steps: int = 10_000) -> np.ndarray:
     """argmin 0.5 w'Gw - q'w + alpha (rho |w|_1 + (1 - rho) |w|^2 / 2) for PSD G.
 
-    Ridge is one linear solve. With an L1 part, coordinate descent finds the
-    support and signs, and after each sweep an exact solve on that support is
-    tried; it ends the search as soon as it satisfies the optimality
-    conditions, which avoids the slow crawl of coordinate descent along the
-    near-collinear directions that indicator groups create.
+    Ridge is one linear solve. With an L1 part the penalty falls from the value at which all
+    coefficients are zero down to the one asked for, and each solution starts from the one before.
+    A step solves exactly for the non-zero coefficients and goes there, or stops where one of
+    them becomes zero if that is lower; when they are settled, the coefficient
+    whose slope exceeds the penalty most joins them. The effort follows the number of these
+    changes, not the conditioning of G, which few rows or indicator groups make singular.
     """
     p = len(q)
-    l1 = alpha * rho
     l2 = alpha * (1.0 - rho)
     if p == 0:
         return np.zeros(0)
-    if l1 == 0.0:
-        H = G + l2 * np.eye(p)
+    H = G + l2 * np.eye(p)
+    if rho == 0.0 or alpha == 0.0:
         try:
             return np.linalg.solve(H, q)
         except np.linalg.LinAlgError:
             return np.linalg.lstsq(H, q, rcond=None)[0]
-    w = np.zeros(p)
-    diag = np.diag(G) + l2
-    grad = q - G @ w  # q - Gw, kept up to date
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(p):
-            if diag[j] <= 0.0:
-                continue
-            zj = grad[j] + G[j, j] * w[j]
-            new = np.sign(zj) * max(abs(zj) - l1, 0.0) / diag[j]
-            delta = new - w[j]
-            if delta != 0.0:
-                grad -= G[:, j] * delta
-                w[j] = new
-                biggest = max(biggest, abs(delta) * np.sqrt(diag[j]))
-        if biggest < tol:
-            break
-        exact = _exact_on_support(G, q, w, l1, l2)
-        if exact is not None:
-            return exact
-    return w
+    w, steps = np.zeros(p), 0
+    usable, slight = np.diag(H) > 0.0, 1e-11 * np.diag(H).max(initial=0.0)
+    least, most = alpha * rho, np.abs(q).max()
+    for l1 in [*np.geomspace(most, least, 2 + int(np.log2(most / least)))[1:-1], least] if most > least else []:
+        signs = np.sign(w)
+        while steps < max_steps:
+            steps += 1
+            active = np.flatnonzero(signs)
+            if len(active):
+                own = H[np.ix_(active, active)]
+                target = np.linalg.solve(own + slight * np.eye(len(active)), q[active] - l1 * signs[active])
+                w[active] = _best_towards(own, q[active], l1, w[active], target)
+                if not np.array_equal(np.sign(w), signs):
+                    signs = np.sign(w)
+                    continue
+            slope = np.where((signs == 0) & usable, q - H @ w, 0.0)
+            joins = np.argmax(np.abs(slope))
+            if abs(slope[joins]) <= l1 * (1 + 1e-9) + 1e-12:
+                break
+            signs[joins] = np.sign(slope[joins])
+    exact = _exact_on_support(G, q, w, least, l2)
+    return w if exact is None else exact
 
 
 @dataclass

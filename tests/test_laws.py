@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabcast.config import MEANS
 from cabcast.operators import bootstrap as boot
+from cabcast.operators import registry
 from cabcast.operators import prepare as prep
 from cabcast.plans import evaluation as E
 from cabcast.plans import history as H
@@ -220,12 +221,11 @@ def test_promotion_follows_the_decisions(spark, tmp_path, rejected, later):
     spark.createDataFrame([(1000 * v + i, i, "m", v, 10.0 + i % 5 + (4 - v) * (1 + i % 3)) for v in versions for i in range(300)],
                           "prediction_id long, ride_id long, model_name string, version int, prediction double").withColumn(
         "scored_at", F.current_timestamp()).write.parquet(f"{tables}/fare_predictions.parquet")
-    spark.createDataFrame([("m", v) for v in (1, 2, 3, 4)], "model_name string, version int").write.parquet(f"{tables}/model_versions.parquet")
     path = f"{tables}/decisions"
     decision = E.evaluate_and_promote(spark, tables, "m", decisions_path=path).first()
     assert (decision["champion"], decision["challenger"], decision["promoted"]) == (1, 3, True)
-    stages = {r["version"]: r["stage"] for r in E.model_stages(spark, tables, path).collect()}
-    assert [v for v, stage in stages.items() if stage == "Production"] == [4 if later else 3]
+    production = registry.production_versions(E.decisions_table(spark, tables, path))
+    assert [r["production_version"] for r in production.collect()] == [4 if later else 3]
     E.evaluate_and_promote(spark, tables, "m", decisions_path=path)
     assert spark.read.parquet(path).count() == 1
 

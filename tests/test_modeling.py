@@ -125,3 +125,17 @@ def test_moment_triangles_rebuild_the_full_sums(spark):
     mats = reg.moment_matrices(rows, ["n1", "n2"], {"k": ["p", "q", "r"]})
     design = np.column_stack([np.ones(40), x, (cats[:, None] == np.array(["p", "q", "r"])).astype(float), y])
     np.testing.assert_allclose(mats[0], design.T @ design, rtol=1e-12, atol=1e-9)
+
+
+@pytest.mark.parametrize("rows", [5, 30, 2000])
+@pytest.mark.parametrize("rho", [1.0, 0.4])
+def test_solver_meets_the_optimality_conditions(rows, rho):
+    rng = np.random.default_rng(rows)
+    x = np.column_stack([rng.normal(size=(rows, 8)), *(np.eye(k)[rng.integers(0, k, rows)] for k in (12, 2, 11))])
+    x, y = x - x.mean(0), rng.normal(size=rows) * 5
+    G, q = x.T @ x / rows, x.T @ (y - y.mean()) / rows
+    for alpha in (1e-4, 0.01, 0.3, 100.0):
+        w = reg.solve_penalised(G, q, alpha, rho)
+        slope, l1 = q - G @ w - alpha * (1 - rho) * w, alpha * rho
+        assert np.abs(slope[w == 0]).max(initial=0.0) <= l1 + 1e-8
+        assert np.abs(slope[w != 0] - l1 * np.sign(w[w != 0])).max(initial=0.0) <= 1e-8
