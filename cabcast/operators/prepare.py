@@ -104,7 +104,12 @@ def prepare_features(
     zone-hour: ride_id, the twelve predictors and the price (null kept), then
     any `extra` ride columns and, as `count_as`, the number of readings behind the means.
     """
-    hourly = hourly_average(weather, ts=ts, count_as=count_as)
+    return features_from_hourly(rides, hourly_average(weather, ts=ts, count_as=count_as), ts, [*extra], count_as)
+
+
+def features_from_hourly(rides: DataFrame, hourly: DataFrame, ts: str = "time_stamp", extra: Sequence[str] = (),
+                         count_as: str | None = None) -> DataFrame:
+    """`prepare_features` from hourly means that are there already."""
     extra = list(extra)
     rides = rides.select("ride_id", ts, "destination", "source", "cab_type", "name", "distance", TARGET,
                          *[c for c in extra if c != ts])

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType
 from cabcast.config import INITIAL_MARK, MEANS
 from cabcast.functions.temporal import SECONDS_PER_DAY
 from cabcast.operators import batches as B
+from cabcast.operators import hourly_store
 from cabcast.operators import prepare as prep
 from cabcast.plans.preparation import PREPARE_FEATURES_SQL, features, readings, rides
 from cabcast.storage import fresh_path, read_if_exists, read_table, table_path
@@ -238,13 +239,47 @@ def increment_features(spark: SparkSession, tables_dir: str, batch_id: int, feat
     return stored.where(F.col("batch_id") == int(batch_id)).select(*FEATURE_OUTPUT, "batch_id")
 
 
+def load_weather(spark: SparkSession, tables_dir: str, store: str | None = None) -> str:
+    """Add every daily load of readings (by UTC date of arrival) to the stored hourly weather; returns its path.
+
+    A reading that arrives again belongs to its first load.
+    """
+    store = store or table_path(spark, "hourly_weather", tables_dir)
+    weather = readings(spark, tables_dir)
+    arrived = F.date_format(F.timestamp_seconds(F.floor(F.unix_micros(F.min("ingested_at")) / F.lit(SECONDS_PER_DAY * 1_000_000)) * SECONDS_PER_DAY), "yyyy-MM-dd")
+    first = weather.groupBy(*(c for c in weather.columns if c != "ingested_at")).agg(arrived.alias("load"))
+    hourly_store.add_loads(first, store)
+    return store
+
+
+def update_hourly_weather(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Hourly weather after all daily loads, with the number of loads that brought readings for each hour and the last one."""
+    found = hourly_store.hourly_weather(spark, load_weather(spark, tables_dir, store))
+    return found.select("location", "date", "hour", *MEANS, "n_readings", "n_loads", "last_load")
+
+
+UPDATE_HOURLY_WEATHER_SQL = """
+WITH r AS (SELECT reading_id, time_stamp, location, temp, clouds, pressure, rain, humidity,
+                  strftime(timezone('UTC', min(ingested_at)), '%Y-%m-%d') AS load
+           FROM weather_readings WHERE time_stamp IS NOT NULL GROUP BY ALL)
+SELECT location, strftime(make_timestamp(CAST(floor(time_stamp) * 1000000 AS BIGINT)), '%Y-%m-%d') AS date,
+       CAST(((CAST(floor(time_stamp / 3600) AS BIGINT) % 24) + 24) % 24 AS INTEGER) AS hour,
+       avg(CAST(CAST(temp AS FLOAT) AS DOUBLE)) AS avg_temp, avg(CAST(CAST(clouds AS FLOAT) AS DOUBLE)) AS avg_clouds,
+       avg(CAST(CAST(pressure AS FLOAT) AS DOUBLE)) AS avg_pressure, avg(CAST(CAST(rain AS FLOAT) AS DOUBLE)) AS avg_rain,
+       avg(CAST(CAST(humidity AS FLOAT) AS DOUBLE)) AS avg_humidity,
+       count(DISTINCT reading_id) AS n_readings, count(DISTINCT load) AS n_loads, max(load) AS last_load
+FROM r GROUP BY 1, 2, 3
+"""
+
+
 def repair_increments(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Bring the stored features of committed increments up to date with rides and readings that came late.
 
     `store` holds each increment's features in its own partition and is
     filled first when empty. A ride is 'added' if it had no stored row, 'updated'
     if its means had come from fewer readings, else 'same'. Only increments with
-    added or updated rides are rewritten, so repairing again changes nothing.
+    added or updated rides are rewritten, so repairing again changes nothing. The means come from
+    the stored hourly weather, to which each load of readings was added once.
     """
     store = store or fresh_path(spark, "increment-store")
     log, batches = read_table(spark, tables_dir, "batch_log"), B.committed_batches(read_table(spark, tables_dir, "batch_log"))
@@ -257,9 +292,10 @@ def repair_increments(spark: SparkSession, tables_dir: str, store: str | None =
     if read_if_exists(spark, store) is None:
         replace(B.replay_increments(rides(spark, tables_dir), readings(spark, tables_dir), log, count_as="readings")
                 .select(*schema.names))
-    stored = spark.read.schema(schema).parquet(store).select("ride_id", F.col("readings").alias("had"), F.col("batch_id").alias("was_in"))
+    stored = spark.read.schema(schema).parquet(store).where("ride_id is not null").select("ride_id", F.col("readings").alias("had"), F.col("batch_id").alias("was_in"))
 
-    whole = prep.prepare_features(rides(spark, tables_dir), readings(spark, tables_dir), extra=("time_stamp",), count_as="readings")
+    hourly = hourly_store.hourly_weather(spark, load_weather(spark, tables_dir)).withColumnRenamed("n_readings", "readings")
+    whole = prep.features_from_hourly(rides(spark, tables_dir), hourly, extra=("time_stamp",), count_as="readings")
     covered = B.assign_to_batches(whole, batches.select("batch_id", "lo", "hi"))
     repaired = covered.groupBy(*schema.names[:-1]).agg(F.min("batch_id").alias("batch_id"))
     change = F.when(F.col("had").isNull(), "added").when(F.col("had") < F.col("readings"), "updated").otherwise("same")
@@ -268,5 +304,6 @@ def repair_increments(spark: SparkSession, tables_dir: str, store: str | None =
     rows = spark.read.parquet(report)
     moved = F.col("was_in") != F.col("batch_id")
     stale = rows.where((F.col("change") != "same") | moved).select(F.explode(F.array("batch_id", "was_in")).alias("batch_id")).distinct()
-    replace(rows.join(stale, "batch_id", "left_semi").select(*schema.names))
+    # An increment that lost its last ride keeps one row without an id, since its part can only be replaced by rows.
+    replace(stale.where("batch_id is not null").join(rows, "batch_id", "left").select(*schema.names))
     return rows.select(*FEATURE_OUTPUT, "batch_id", "change")

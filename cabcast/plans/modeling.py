@@ -70,7 +70,7 @@ CATEGORY_LEVELS_SQL = " UNION ALL ".join(
 
 def dummy_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-form 0/1 indicators of the categorical inputs over levels of the whole training set."""
-    rows = model_rows(spark, tables_dir)
+    rows = cut_lineage(model_rows(spark, tables_dir))
     return feat.dummy_columns(rows, feat.learn_levels(rows))
 
 
@@ -85,7 +85,7 @@ FROM m CROSS JOIN l
 
 def one_hot_encode(spark: SparkSession, tables_dir: str, cut: float = FIT_CUT) -> DataFrame:
     """Level positions of the categorical inputs, levels learned on rows before `cut`."""
-    rows = model_rows(spark, tables_dir, extra=("time_stamp",))
+    rows = cut_lineage(model_rows(spark, tables_dir, extra=("time_stamp",)))
     levels = feat.learn_levels(rows.where(F.col("time_stamp") < F.lit(float(cut))))
     return feat.one_hot_indices(rows, levels)
 
@@ -109,7 +109,8 @@ ONE_HOT_ENCODE_SQL = _one_hot_sql()
 
 
 def _model_inputs(spark, tables_dir):
-    return reg.model_input_frame(model_rows(spark, tables_dir))
+    """The model rows with their calendar cycles, stored once: statistics are learned on them before they are transformed."""
+    return reg.model_input_frame(cut_lineage(model_rows(spark, tables_dir)))
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
