@@ -3,70 +3,75 @@
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import string
-import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cabcast.llm.alignment import byte_level_signs
+from cabcast.llm.remembered import Remembered
 from cabcast.llm.tables import FILE, ROW, in_order, placed, stored, with_total_before
 
-REMEMBERED = 200_000
 AT_ONCE = 500
 STRETCH = 1000
 MOST_STRETCHES = 64
-SIGNS = string.punctuation.replace("'", "").encode()
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+SIGNS = string.punctuation.replace("'", "")
+FIRST_ODD_LETTER = "\u0130"  # the first whose small form has two characters
 
 
 class WordEncoder:
     """Token ids of whole texts from the remembered ids of their words.
 
-    For tokenizers that ignore case, whose tokens never reach across white space and that split
-    words into runs of letters and runs of other signs. Words seen lately stay in memory: when `recent` is full it
-    becomes `older`, and what `older` held is forgotten.
+    For byte-pair tokenizers that ignore case and mark the ends of words, whose tokens never reach across white
+    space and that split words into runs of letters and runs of other signs.
     """
 
     def __init__(self, tokenizer: bytes):
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
-        self.model = self.tokenizer.model
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers; none for a null or blank text."""
-        words = (text or "").encode("utf-8", "replace").split()
-        found = list(map(self.recent.get, words))
-        if None in found:
-            new = self._learned({word for word, ids in zip(words, found) if ids is None})
-            found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
-        return b"".join(found)
-
-    def _learned(self, words: set[bytes]) -> dict[bytes, bytes]:
-        known = {word: self.older[word] for word in words if word in self.older}
-        rest = []
-        for word in words - known.keys():
-            letters = word.rstrip(SIGNS)
-            if letters.isalpha():  # ASCII letters only: these and the signs after them need no normalising
-                parts = letters.lower().decode(), word[len(letters):].decode()
-                known[word] = _as_bytes([token.id for part in parts if part for token in self.model.tokenize(part)])
+        signs, model = byte_level_signs(), json.loads(tokenizer)["model"]
+        end = model["end_of_word_suffix"]
+        # A space stands for the end of a word. It joins the last byte first, then merges go by their order.
+        merged = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
+        names = [*signs, *(sign + end for sign in signs), *(name.replace(end, "") + end * name.endswith(end) for name in merged)]
+        entries = [bytes(map(signs.__getitem__, name.removesuffix(end))) + b" " * name.endswith(end) for name in names]
+        self.ids = np.array([model["vocab"][name] for name in names], dtype="<u4")
+        self.sizes = np.array([len(entry) for entry in entries])
+        self.parts = tiktoken.Encoding("words", pat_str="[^ ]+ ", special_tokens={},
+                                       mergeable_ranks={entry: rank for rank, entry in enumerate(entries)})
+        self.words = Remembered(self._learned)
+
+    def ids_of(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers; none for a null or blank text."""
+        words = [(text or "").encode("utf-8", "replace").split() for text in texts]
+        values = iter(self.words.values(list(chain.from_iterable(words))))
+        return (b"".join(islice(values, len(own))) for own in words)
+
+    def _learned(self, words: list[bytes]) -> list[bytes]:
+        plain, parts, rest = [], [], []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(SIGNS)
+            if letters.isalpha() and max(letters) < FIRST_ODD_LETTER:  # these and the signs after them need no normalising
+                plain.append(word)
+                parts.append(letters.lower() + " " + (text[len(letters):] + " " if len(letters) < len(text) else ""))
             else:
                 rest.append(word)
+        ranks = np.array(self.parts.encode_ordinary("".join(parts)), dtype=np.int64)
+        ends = np.searchsorted(np.cumsum(self.sizes[ranks]), np.cumsum([len(part.encode()) for part in parts])) + 1
+        ids, cuts = self.ids[ranks].tobytes(), [0, *(4 * ends).astype(int).tolist()]
+        found = {word: ids[start:end] for word, start, end in zip(plain, cuts, cuts[1:])}
         encodings = self.tokenizer.encode_batch_fast([word.decode() for word in rest], add_special_tokens=False)
-        known.update((word, _as_bytes(encoding.ids)) for word, encoding in zip(rest, encodings))
-        if len(self.recent) + len(known) > REMEMBERED:
-            self.older, self.recent = self.recent, {}
-        self.recent.update(known)
-        return known
+        found.update((word, np.array(encoding.ids, dtype="<u4").tobytes()) for word, encoding in zip(rest, encodings))
+        return [found[word] for word in words]
 
 
 @lru_cache(maxsize=1)
@@ -89,8 +94,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer: bytes, end_id: int = 2, capacit
         for batch in batches:
             for first in range(0, len(batch), AT_ONCE):
                 pieces, docs = [], batch.iloc[first:first + AT_ONCE]
-                for doc_id, text, *place in zip(docs["doc_id"], docs["text"], *(docs[name] for name in order)):
-                    ids = encoder.ids(text) + end
+                for doc_id, ids, *place in zip(docs["doc_id"], encoder.ids_of(docs["text"]), *(docs[name] for name in order)):
+                    ids += end
                     for start in range(0, len(ids) // 4, capacity):
                         part = ids[4 * start:4 * (start + capacity)]
                         pieces.append((doc_id, start, len(part) // 4, part, len(ids) // 4, *place))

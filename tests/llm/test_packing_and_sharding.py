@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cabcast.llm import packing, sharding
+from cabcast.llm import packing, queries, sharding
 from cabcast.llm.tables import in_order
 
 SCHEMA = "doc_id long, text string, length int, shard int"
@@ -40,6 +41,27 @@ def test_pieces_give_back_the_tokenizers_ids(docs):
     assert rows["length"].sum() > 0.9 * 4096 * (rows["sequence_id"].max() + 1)
 
 
+def test_words_have_the_tokenizers_ids(spark, data_root):
+    draw = random.Random(8)
+    words = {w for r in spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("text").collect() for w in r["text"].split()}
+    words |= {"".join(draw.choices("aabbnnoeéßçÉñµ'.,!?$%1Σi\u0307İ", k=draw.randrange(1, 14))) for _ in range(20_000)}
+    words |= {"".join(draw.choices("aabbnnoo", k=draw.randrange(1, 24))) for _ in range(20_000)}
+    words = sorted(words)
+    ids = packing.word_encoder(packing.tokenizer_file()).ids_of(words)
+    encodings = Tokenizer.from_str(packing.tokenizer_file().decode()).encode_batch_fast(words, add_special_tokens=False)
+    assert [w for w, own, expected in zip(words, ids, encodings) if np.frombuffer(own, dtype="<u4").tolist() != expected.ids] == []
+
+
+def test_registered_packing_gives_checksums_of_the_ids(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    model = Tokenizer.from_str(packing.tokenizer_file().decode())
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
+    for row in queries.packed_sequences(spark, folder).collect():
+        ids = [*model.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids, 2]
+        own = np.array(ids[row["start"]:row["start"] + row["length"]], dtype="<u4").tobytes()
+        assert (row["ids_crc32"], row["doc_tokens"]) == (zlib.crc32(own), len(ids))
+
+
 @pytest.mark.parametrize("stretch", [10, 1000])
 def test_sequences_follow_the_order_of_the_stored_documents(spark, stretch, monkeypatch):
     draw = random.Random(6)
