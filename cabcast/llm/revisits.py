@@ -21,7 +21,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Fill each revisit record from the latest earlier full response of the same canonical URL.
 
     `records` has record_id, kind (response or revisit), url, fetched_at, status, headers (map
-    with names in any case; of names that differ in case only the last one counts) and payload; other columns are ignored. A full response has status
+    with names in any case; of names that differ in case only, the last in the order of their characters counts) and payload; other columns are ignored. A full response has status
     200 and a payload. A revisit is resolved if its ETag, or without one its Last-Modified, equals
     the response's; one that sends neither is taken at its word. It gets the response's payload,
     status and headers, updated by the permitted ones of its own.
@@ -32,9 +32,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     not earlier; of several at one earlier moment the largest record_id is taken. A revisit
     without url or time is missing its response.
     """
-    named = F.transform(F.map_entries("headers"), lambda e: F.struct(F.lower(e["key"]).alias("name"), e["value"].alias("value")))
-    names = F.array_distinct(named["name"])
-    lower = F.map_from_arrays(names, F.transform(names, lambda name: F.element_at(F.filter(named, lambda e: e["name"] == name), -1)["value"]))
+    given = F.array_sort(F.map_entries("headers"))
+    names = F.array_distinct(F.transform(given, lambda e: F.lower(e["key"])))
+    lower = F.map_from_arrays(names, F.transform(names, lambda name: F.element_at(F.filter(given, lambda e: F.lower(e["key"]) == name), -1)["value"]))
     rows = placed(records.select("record_id", "kind", "url", "fetched_at", "status", lower.alias("headers"), "payload"), "captures")
     full = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("payload").isNotNull()
     events = rows.where((F.col("kind") == "revisit") | full).where("url is not null and fetched_at is not null").select(

@@ -74,11 +74,11 @@ def test_no_captures(spark):
     assert revisits.resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_the_last_of_repeated_header_names_counts(spark):
+def test_one_of_repeated_header_names_counts(spark):
     # made-up headers whose names differ in case only
     at = datetime(2026, 3, 2)
     rows = [("a", "response", "http://x.com/", at, 200, {"Set-Cookie": "one", "set-cookie": "two", "ETag": "t"}, "page"),
-            ("b", "revisit", "http://x.com/", at + timedelta(hours=1), 304, {"etag": "old", "ETag": "t", "Date": "now"}, None)]
+            ("b", "revisit", "http://x.com/", at + timedelta(hours=1), 304, {"etag": "t", "ETag": "old", "Date": "now"}, None)]
     found = revisits.resolve_revisits(spark.createDataFrame(rows, SCHEMA)).first()
     assert (found["outcome"], found["payload"]) == ("resolved", "page")
     assert found["headers"] == {"set-cookie": "two", "etag": "t", "date": "now"}
