@@ -22,7 +22,7 @@ from cabcast.operators import regression as reg
 from cabcast.operators import tuning
 from cabcast.operators.metrics import r2_expr, squared_error
 from cabcast.plans.preparation import PREPARE_FEATURES_SQL, features, newest_snapshot, publish_snapshot
-from cabcast.storage import append_new, cut_lineage, fresh_path, read_if_exists, read_table, table_path
+from cabcast.storage import append_new, claimed_number, cut_lineage, fresh_path, read_if_exists, read_table, table_path
 
 # One-hot fitting cut: rows before 2026-03-23 00:00 UTC learn the levels.
 FIT_CUT = 1774224000.0
@@ -273,7 +273,7 @@ def register_version(spark: SparkSession, tables_dir: str, model: reg.FareModel,
     """Save `model` and append it to the version table, as the model's next version unless `version` names one.
 
     A run that may be repeated after a failure names itself by `run_key`: it
-    registers one version, and a repetition gets that version back.
+    registers one version, and a repetition gets that version back. Writers at the same time get different versions.
     """
     path = path or table_path(spark, "model_versions", tables_dir)
     ours = read_if_exists(spark, path)
@@ -284,11 +284,11 @@ def register_version(spark: SparkSession, tables_dir: str, model: reg.FareModel,
     history = registered_versions(spark, tables_dir, path)
     top = history.agg(F.max(F.when(F.col("model_name") == model_name, F.col("version"))).alias("v"),
                       F.max("run_id").alias("r")).first()
-    version = version or int(top["v"] or 0) + 1
+    version = version or claimed_number(spark, path, f"version-{model_name}", int(top["v"] or 0) + 1)
     model_path = fresh_path(spark, f"model-{version}")
     model.save(spark, model_path)
     params = {k: str(v) for k, v in model.params.items() if v is not None}
-    row = {"run_id": int(top["r"] or 0) + 1, "model_name": model_name, "version": version, "batch_id": int(batch_id),
+    row = {"run_id": claimed_number(spark, path, "run", int(top["r"] or 0) + 1), "model_name": model_name, "version": version, "batch_id": int(batch_id),
            "params": params, "signature": signature_json(fitted_rows), "input_example": input_example_json(fitted_rows),
            "model_path": model_path, "run_key": run_key}
     frame = spark.createDataFrame([row], VERSIONS_SCHEMA).withColumn("created_at", F.current_timestamp())

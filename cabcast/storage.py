@@ -11,9 +11,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +78,30 @@ def table_path(spark: SparkSession, name: str, scope: str) -> str:
     return os.path.join(checkpoint_root(spark), "cabcast", "tables", tag, name)
 
 
+# A local file system checks and creates a file in two steps; threads of this process take turns.
+_CLAIMING = threading.Lock()
+
+
+def claimed_number(spark: SparkSession, path: str, purpose: str, at_least: int) -> int:
+    """The first number from `at_least` on that no other writer has taken for this `purpose` of the table at `path`.
+
+    Taking one creates a file that must not exist yet, beside the table, so two writers never get the
+    same; a writer that fails afterwards leaves a gap.
+    """
+    jvm, number = spark.sparkContext._jvm, at_least
+    with _CLAIMING:
+        while True:
+            claim = jvm.org.apache.hadoop.fs.Path(f"{path}-claims/{purpose}-{number}")
+            files = claim.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            try:
+                files.create(claim, False).close()  # False: fail if it exists
+                return number
+            except Py4JJavaError:
+                if not files.exists(claim):
+                    raise
+            number += 1
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at `path`, or None when nothing has been written there yet."""
     try:

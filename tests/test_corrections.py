@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import numpy as np
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.stats import student_t_cdf
 from cabcast.operators.registry import promotion_history
-from cabcast.plans import increments, preparation
+from cabcast.plans import evaluation, increments, preparation
 from cabcast.sources import files
+from cabcast.storage import claimed_number
 
 
 @pytest.fixture
@@ -65,3 +67,22 @@ def test_small_p_values_are_exact_for_large_samples(spark, df):
         x = t + (nodes + 1) * 12.5
         tail = (weights * 12.5 * np.exp(-gammas - 0.5 * math.log(df * math.pi) - (df + 1) / 2 * np.log1p(x * x / df))).sum()
         assert math.isclose(lower, tail, rel_tol=1e-10) and math.isclose(upper, 1 - tail, rel_tol=1e-12)
+
+
+def test_simultaneous_writers_get_different_numbers(spark, tmp_path):
+    path = str(tmp_path / "versions")
+    with ThreadPoolExecutor(8) as pool:
+        numbers = list(pool.map(lambda _: claimed_number(spark, path, "version", 5), range(24)))
+    assert sorted(numbers) == list(range(5, 29))
+    assert claimed_number(spark, path, "run", 5) == 5
+
+
+def test_simultaneous_decisions_are_numbered_apart(spark, data_root, tmp_path):
+    # made-up decisions on eight challengers
+    tables, path = os.path.join(data_root, "sf0.001"), str(tmp_path / "decisions")
+    decisions = [{"model_name": "m", "champion": None, "challenger": i, "promoted": False, "champion_mse": None, "challenger_mse": None,
+                  "p_value": None} for i in range(8)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda decision: evaluation.record_decision(spark, tables, decision, path), decisions))
+    rows = spark.read.parquet(path)
+    assert rows.count() == rows.select("seq").distinct().count() == rows.select("decision_id").distinct().count() == 8
