@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 PREFIXES = (4, 5, 6)
 MOST_COUNTED = 4
 REJECT_AT = 0.7
-AT_ONCE = 200
+MOST_HELD = 300_000
 
 
 def word_starts(words: set[str]) -> set[str]:
@@ -64,30 +64,34 @@ def fit_toxicity(docs: DataFrame, toxic_ids: DataFrame, unlabelled_ids: DataFram
                  toxic_rows: int = 4000, unlabelled_rows: int = 12000, most_features: int = 512) -> PositiveUnlabelledModel:
     """Fit on the texts of at most `toxic_rows` and `unlabelled_rows` documents, chosen by a hash of doc_id.
 
-    Features are the word starts that are clearly more frequent in toxic than in unlabelled text.
+    Features are the word starts that are clearly more frequent in those toxic texts than in all of `docs`.
     """
     def chosen(ids: DataFrame, rows: int) -> DataFrame:
         return ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
         for batch in batches:
-            for first in range(0, len(batch), AT_ONCE):
-                part = batch.iloc[first:first + AT_ONCE]
-                yield pd.DataFrame({"confirmed": part["confirmed"],
-                                    "starts": [list(word_starts(set((t or "").lower().split()))) for t in part["text"]]})
+            for text in batch["text"]:
+                counts.update(word_starts(set((text or "").lower().split())))
+                if len(counts) > MOST_HELD:
+                    yield pd.DataFrame(counts.items(), columns=["start", "texts"])
+                    counts = Counter()
+        yield pd.DataFrame(counts.items(), columns=["start", "texts"])
+
+    def with_start(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("text").mapInPandas(starts, "start string, texts long").groupBy("start").agg(F.sum("texts").alias(name))
 
     # Both id lists are bounded by the parameters above.
     sample = (chosen(toxic_ids, toxic_rows).withColumn("confirmed", F.lit(True))
               .union(chosen(unlabelled_ids, unlabelled_rows).withColumn("confirmed", F.lit(False))))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("confirmed", "text")
     sizes = {r["confirmed"]: r["count"] for r in texts.groupBy("confirmed").count().collect()}
-    known, open_rows = sizes.get(True, 0), sizes.get(False, 0)
-    share, base = F.col("known") / max(known, 1), (F.col("other") + 1) / (open_rows + 2)
-    excess = (share - base) / F.sqrt(base * (1 - base) * (1 / max(known, 1) + 1 / (open_rows + 2)))
-    frequent = (texts.mapInPandas(starts, "confirmed boolean, starts array<string>")
-                .select("confirmed", F.explode("starts").alias("start"))
-                .groupBy("start").agg(F.count_if("confirmed").alias("known"), F.count_if(~F.col("confirmed")).alias("other"))
-                .where((F.col("known") >= 3) & (excess > 4)).orderBy(F.desc(excess), "start").limit(most_features))
+    known, all_rows = sizes.get(True, 0), docs.count()
+    share, base = F.col("known") / max(known, 1), (F.col("other") + 1) / (all_rows + 2)
+    excess = (share - base) / F.sqrt(base * (1 - base) * (1 / max(known, 1) + 1 / (all_rows + 2)))
+    frequent = (with_start(texts.where("confirmed"), "known").where("known >= 3").join(with_start(docs, "other"), "start")
+                .where(excess > 4).orderBy(F.desc(excess), "start").limit(most_features))
     features = [r["start"] for r in frequent.select("start").collect()]
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
