@@ -13,7 +13,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcast.config import NUMERIC
@@ -182,3 +182,25 @@ def best_trial(trials: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFra
     )).alias("b")
     return (trials.where(F.col("score").isNotNull()).groupBy(*group).agg(best)
             .select(*group, "b.trial", "b.alpha", "b.max_iter", "b.penalty", "b.l1_ratio", "b.score"))
+
+
+def trials_needed(trials: DataFrame, registered_runs: DataFrame) -> DataFrame:
+    """Per trial number: how far the registered runs were from their final score had tuning stopped there.
+
+    Scores are negated errors, so `mean_excess` is the mean relative excess of the error after that trial, and
+    `share_final` the share of runs that had reached their final score. Runs without scores or with a final score of 0
+    are left out; a run counts from its first scored trial on.
+    """
+    scored = (trials.where(F.col("score").isNotNull()).join(registered_runs.select("run_id").distinct(), "run_id", "left_semi")
+              .groupBy("run_id", "trial").agg(F.max("score").alias("score")))
+    run = Window.partitionBy("run_id")  # a run has a few dozen trials
+    scored = scored.select("run_id", "trial", F.max("score").over(run.orderBy("trial")).alias("best"), F.max("score").over(run).alias("final")).where("final != 0")
+    # Trial numbers are few; their places make every run's score last until its next trial.
+    numbers = scored.select("trial").distinct().select(
+        "trial", F.row_number().over(Window.orderBy("trial")).alias("place"), F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("last"))
+    until = F.coalesce(F.lead("place").over(run.orderBy("place")) - 1, F.col("last"))
+    lasting = scored.join(numbers, "trial").withColumn("until", until).select("best", "final", F.explode(F.sequence("place", "until")).alias("place"))
+    after = lasting.groupBy("place").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.avg(F.col("best") / F.col("final") - 1).alias("mean_excess"),
+        F.avg((F.col("best") == F.col("final")).cast("double")).alias("share_final"))
+    return numbers.join(after, "place").select("trial", "n_runs", "mean_excess", "share_final")

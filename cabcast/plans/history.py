@@ -86,6 +86,22 @@ QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY score DESC, trial) = 1
 """
 
 
+def trials_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much higher the tuning error of past runs would be had they stopped after each number of trials."""
+    versions = read_table(spark, tables_dir, "model_versions").where("version is not null")
+    return tuning.trials_needed(read_table(spark, tables_dir, "tuning_trials"), versions)
+
+
+TRIALS_NEEDED_SQL = """
+WITH t AS (SELECT run_id, trial, score, max(score) OVER (PARTITION BY run_id) AS final FROM tuning_trials
+           WHERE score IS NOT NULL AND run_id IN (SELECT run_id FROM model_versions WHERE version IS NOT NULL)),
+s AS (SELECT k.trial, t.run_id, max(t.score) AS best, any_value(t.final) AS final
+      FROM (SELECT DISTINCT trial FROM t WHERE final <> 0) k JOIN t ON t.trial <= k.trial WHERE t.final <> 0 GROUP BY 1, 2)
+SELECT trial, count(*) AS n_runs, avg(best / final - 1) AS mean_excess, avg(CAST(best = final AS DOUBLE)) AS share_final
+FROM s GROUP BY trial
+"""
+
+
 def retrain_cycle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per committed increment: its training run, trials, version, decision and how long each step took."""
     return registry.retrain_cycles(B.committed_batches(read_table(spark, tables_dir, "batch_log")),

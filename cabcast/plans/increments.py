@@ -18,7 +18,9 @@ from cabcast.functions.temporal import SECONDS_PER_DAY
 from cabcast.operators import batches as B
 from cabcast.operators import hourly_store
 from cabcast.operators import prepare as prep
+from cabcast.operators import registry
 from cabcast.plans.preparation import PREPARE_FEATURES_SQL, features, readings, rides
+from cabcast.snapshots import SnapshotStore
 from cabcast.storage import fresh_path, read_if_exists, read_table, table_path
 
 FEATURE_OUTPUT = ("ride_id", "destination", "source", "cab_type", "name", "distance", "hour", "dayofweek",
@@ -307,3 +309,38 @@ def repair_increments(spark: SparkSession, tables_dir: str, store: str | None =
     # An increment that lost its last ride keeps one row without an id, since its part can only be replaced by rows.
     replace(stale.where("batch_id is not null").join(rows, "batch_id", "left").select(*schema.names))
     return rows.select(*FEATURE_OUTPUT, "batch_id", "change")
+
+
+def needed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The committed increments whose snapshots are still needed: the newest, and those behind versions in production."""
+    versions = read_table(spark, tables_dir, "model_versions")
+    live = registry.promotion_history(versions, read_table(spark, tables_dir, "promotion_events")).where("stage = 'Production'")
+    behind = versions.join(live.select("model_name", "version"), ["model_name", "version"], "left_semi").select("batch_id", F.lit("production").alias("kept_for"))
+    committed = B.committed_batches(read_table(spark, tables_dir, "batch_log")).select("batch_id")
+    newest = committed.agg(F.max("batch_id").alias("batch_id")).select("batch_id", F.lit("newest").alias("kept_for"))
+    return committed.join(newest.union(behind), "batch_id").groupBy("batch_id").agg(F.min("kept_for").alias("kept_for"))
+
+
+def expire_snapshots(spark: SparkSession, tables_dir: str, store: SnapshotStore | None = None) -> DataFrame:
+    """Remove the snapshots of increments that neither training nor the production model needs; tell what became of each.
+
+    A new store is filled first with the features of every committed increment. Snapshots that a reader has open are deleted when it is done.
+    """
+    if store is None:
+        store = SnapshotStore(spark)
+        log = read_table(spark, tables_dir, "batch_log")
+        store.publish(B.replay_increments(rides(spark, tables_dir), readings(spark, tables_dir), log), B.committed_batches(log))
+    needed = needed_snapshots(spark, tables_dir)
+    store.keep_only(r["batch_id"] for r in needed.select("batch_id").collect())
+    return store.published().join(needed, "batch_id", "left").select("batch_id", "n_rows", "kept_for")
+
+
+EXPIRE_SNAPSHOTS_SQL = f"""
+WITH c AS (SELECT DISTINCT batch_id FROM batch_log WHERE status = 'committed'),
+n AS (SELECT batch_id, count(*) AS n_rows FROM ({REPLAY_INCREMENTS_SQL}) GROUP BY batch_id),
+p AS (SELECT DISTINCT v.batch_id FROM model_versions v
+      JOIN (SELECT model_name, arg_max(challenger_version, seq) AS version FROM promotion_events WHERE promoted GROUP BY 1) USING (model_name, version))
+SELECT c.batch_id, CAST(coalesce(n.n_rows, 0) AS BIGINT) AS n_rows,
+       CASE WHEN c.batch_id = (SELECT max(batch_id) FROM c) THEN 'newest' WHEN p.batch_id IS NOT NULL THEN 'production' END AS kept_for
+FROM c LEFT JOIN n USING (batch_id) LEFT JOIN p USING (batch_id)
+"""
