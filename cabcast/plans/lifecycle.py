@@ -44,7 +44,7 @@ def stored_model(spark: SparkSession, tables_dir: str, model_name: str, version:
         pass
     arrived = modeling.model_rows(spark, tables_dir, extra=("ingested_at",)).where(
         (F.unix_micros("ingested_at") <= recorded["created"]) & (split_column() == "train"))
-    train = cut_lineage(arrived.drop("ingested_at"))
+    train = cut_lineage(arrived.drop("ingested_at", "ride_id"))
     if train.isEmpty():
         return None
     params = recorded["params"] or {}
