@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cabcast.operators import batches
 from cabcast.operators import prepare as prep
 
 HOUR = 1772409600.0
@@ -33,3 +34,10 @@ def test_rides_are_shuffled_once_and_not_sorted(spark):
 def test_exact_times_are_kept_when_asked_for(spark):
     found = prep.prepare_features(*_tables(spark), extra=("time_stamp",))
     assert [r["time_stamp"] for r in found.collect()] == [HOUR + 60]
+
+
+def test_replayed_rides_are_not_sorted_for_their_weather(spark):
+    log = spark.createDataFrame([(1, HOUR, HOUR + 900, "committed", 1, HOUR + 1000)], "batch_id LONG, lo DOUBLE, hi DOUBLE, status STRING, attempt INT, at DOUBLE")
+    found = batches.replay_increments(*_tables(spark), log.selectExpr("*", "timestamp_seconds(at) AS logged_at").drop("at"))
+    assert "BroadcastHashJoin" in _plan(found)
+    assert [(r["ride_id"], r["avg_temp"], r["batch_id"]) for r in found.collect()] == [(1, 12.0, 1)]
