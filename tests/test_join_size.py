@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cabcast.operators import batches
 from cabcast.operators import prepare as prep
+from cabcast.plans import preparation
 
 HOUR = 1772409600.0
 
@@ -41,3 +42,11 @@ def test_replayed_rides_are_not_sorted_for_their_weather(spark):
     found = batches.replay_increments(*_tables(spark), log.selectExpr("*", "timestamp_seconds(at) AS logged_at").drop("at"))
     assert "BroadcastHashJoin" in _plan(found)
     assert [(r["ride_id"], r["avg_temp"], r["batch_id"]) for r in found.collect()] == [(1, 12.0, 1)]
+
+
+def test_snapshot_rows_are_prepared_before_they_are_sorted(spark, tmp_path, monkeypatch):
+    stored, store = [], preparation.cut_lineage
+    monkeypatch.setattr(preparation, "cut_lineage", lambda rows: stored.append(store(rows)) or stored[-1])
+    rows = spark.range(20).distinct().selectExpr("id AS ride_id", "1L AS batch_id", "if(id % 5 = 0, 'test', 'train') AS split")
+    assert preparation.write_snapshot(rows, str(tmp_path / "snapshot")).where("split = 'test'").count() == 4
+    assert len(stored) == 1 and "Exchange" not in _plan(stored[0])
