@@ -17,7 +17,7 @@ from cabcast.operators import bootstrap as boot
 from cabcast.operators import metrics
 from cabcast.operators import registry
 from cabcast.plans.modeling import registered_versions
-from cabcast.storage import append_new, claimed_number, cut_lineage, read_if_exists, read_table, table_path
+from cabcast.storage import append_new, append_rows, claimed_number, cut_lineage, read_if_exists, read_table, table_path
 
 REPLICATES = 500
 SEED = 42
@@ -317,13 +317,14 @@ def record_decision(spark: SparkSession, tables_dir: str, decision, path: str |
     production = registry.production_versions(known).where(F.col("model_name") == decision["model_name"]).first()
     promoted = decision["promoted"] and (production["production_version"] if production else None) == decision["champion"]
     top = known.agg(F.max("seq").alias("s"), F.max("decision_id").alias("d")).first()
-    spark.createDataFrame(
+    row = spark.createDataFrame(
         [(claimed_number(spark, path, "decision", (top["d"] or 0) + 1), decision["model_name"],
           claimed_number(spark, path, "seq", (top["s"] or 0) + 1), decision["champion"], int(decision["challenger"]),
           bool(promoted), decision["champion_mse"], decision["challenger_mse"], decision["p_value"])],
         "decision_id BIGINT, model_name STRING, seq BIGINT, champion INT, challenger_version INT, promoted BOOLEAN, "
         "champion_mse DOUBLE, challenger_mse DOUBLE, p_value DOUBLE",
-    ).withColumn("decided_at", F.current_timestamp()).write.mode("append").parquet(path)
+    )
+    append_rows(row.withColumn("decided_at", F.current_timestamp()), path)
 
 
 def decisions_on(spark: SparkSession, path: str, model_name: str, challenger: int) -> list[dict]:
