@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
+
 from cabcast.operators import batches
 from cabcast.operators import prepare as prep
 from cabcast.plans import preparation
@@ -50,3 +52,14 @@ def test_snapshot_rows_are_prepared_before_they_are_sorted(spark, tmp_path, monk
     rows = spark.range(20).distinct().selectExpr("id AS ride_id", "1L AS batch_id", "if(id % 5 = 0, 'test', 'train') AS split")
     assert preparation.write_snapshot(rows, str(tmp_path / "snapshot")).where("split = 'test'").count() == 4
     assert len(stored) == 1 and "Exchange" not in _plan(stored[0])
+
+
+def test_snapshot_parts_are_written_one_at_a_time(spark, tmp_path, monkeypatch):
+    writes, save = [], DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, *a, **k: writes.append(writer._df) or save(writer, *a, **k))
+    rows = spark.range(40).selectExpr("id AS ride_id", "id % 2 AS batch_id", "if(id % 5 = 0, 'test', 'train') AS split")
+    for _ in range(2):  # writing again replaces the parts
+        found = preparation.write_snapshot(rows, str(tmp_path / "snapshot"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.collect()))
+    assert len(writes) == 8 and all(w.select("batch_id", "split").distinct().count() == 1 for w in writes)
+    assert preparation.write_snapshot(rows.limit(0), str(tmp_path / "empty")).count() == 0
