@@ -6,7 +6,8 @@ from pyspark.sql import DataFrameWriter
 
 from cabcast.operators import batches
 from cabcast.operators import prepare as prep
-from cabcast.plans import preparation
+from cabcast.plans import increments, preparation
+from cabcast.storage import cut_lineage
 
 HOUR = 1772409600.0
 
@@ -46,6 +47,16 @@ def test_replayed_rides_are_not_sorted_for_their_weather(spark):
     assert [(r["ride_id"], r["avg_temp"], r["batch_id"]) for r in found.collect()] == [(1, 12.0, 1)]
 
 
+def test_repaired_rides_are_shuffled_once(spark):
+    rides, readings = _tables(spark)
+    committed = cut_lineage(spark.createDataFrame([(8, HOUR, HOUR + 7200), (7, HOUR, HOUR + 900)], "batch_id LONG, lo DOUBLE, hi DOUBLE"))
+    stored = cut_lineage(spark.createDataFrame([(1, 1, 8)], "ride_id LONG, had LONG, was_in LONG"))
+    found = increments.repaired_features(rides, stored, prep.hourly_average(readings, count_as="readings"), committed)
+    assert "SortMergeJoin" not in _plan(found) and _plan(found).count("Exchange hashpartitioning") == 1
+    assert [(r["ride_id"], r["hour"], r["avg_temp"], r["readings"], r["batch_id"], r["had"], r["was_in"]) for r in found.collect()] == [
+        (1, 0, 11.0, 2, 7, 1, 8)]
+
+
 def test_snapshot_rows_are_prepared_before_they_are_sorted(spark, tmp_path, monkeypatch):
     stored, store = [], preparation.cut_lineage
     monkeypatch.setattr(preparation, "cut_lineage", lambda rows: stored.append(store(rows)) or stored[-1])
