dummy_columns: expand rows with constant levels

Symptom: Most of the CPU time of dummy_columns went into expanding each row into one row per level.
Evidence: At 1.8 million rides the expanding stage took 48 of 61 CPU seconds; a lambda built a nested array of results for every row.
Fix: The pairs of column and level are one constant array; each row is expanded by it and then compared in compiled code.
Effect: at 1 GB of input CPU 850 -> 677 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 3838 -> 2758 s, shuffle 4.58 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 177 -> 126 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 750 -> 737 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -73,18 +73,14 @@ def indicator_columns(levels: Mapping[str, Sequence[str]]) -> dict[str, Column]:
 def dummy_columns(df: DataFrame, levels: Mapping[str, Sequence[str]], id_col: str = "ride_id") -> DataFrame:
     """Long-form indicators: one row per (row, column, level) with value 0 or 1.
 
-    Levels are literal arrays in the plan, so each row expands locally with
-    `inline`; there is no join.
+    The pairs of column and level are one constant of the plan, so each row expands
+    locally with `inline` and only the comparison is computed; there is no join.
     """
-    def indicator(c: str):
-        return lambda level: F.struct(F.lit(c).alias("column"), level.alias("level"),
-                                      F.coalesce((F.col(c) == level).cast("int"), F.lit(0)).alias("value"))
-
-    parts = []
-    for c, lv in levels.items():
-        arr = F.array(*[F.lit(x) for x in lv]) if lv else F.array().cast("array<string>")
-        parts.append(F.transform(arr, indicator(c)))
-    return df.select(id_col, F.inline(F.flatten(F.array(*parts))))
+    pairs = [F.struct(F.lit(c).alias("column"), F.lit(level).alias("level")) for c, lv in levels.items() for level in lv]
+    known = F.array(*pairs) if pairs else F.array().cast("array<struct<column:string,level:string>>")
+    expanded = df.select(id_col, *[F.col(c).alias(f"_{c}") for c in levels], F.inline(known))
+    equal = F.coalesce(*[F.when(F.col("column") == c, F.col(f"_{c}") == F.col("level")) for c in levels], F.lit(False))
+    return expanded.select(id_col, "column", "level", equal.cast("int").alias("value"))
 
 
 def one_hot_indices(df: DataFrame, levels: Mapping[str, Sequence[str]], id_col: str = "ride_id") -> DataFrame:

@@ -139,3 +139,15 @@ def test_solver_meets_the_optimality_conditions(rows, rho):
         slope, l1 = q - G @ w - alpha * (1 - rho) * w, alpha * rho
         assert np.abs(slope[w == 0]).max(initial=0.0) <= l1 + 1e-8
         assert np.abs(slope[w != 0] - l1 * np.sign(w[w != 0])).max(initial=0.0) <= 1e-8
+
+
+def test_indicators_compare_each_row_with_constant_levels(spark):
+    rows = spark.createDataFrame([(1, "Quay", None), (1, "Quay", None), (2, "Mill", "Vela"), (None, "", "quay")], "ride_id LONG, source STRING, name STRING")
+    found = feat.dummy_columns(rows, {"source": ["", "Mill", "Quay"], "name": ["Vela"]})
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
+    quay = [(1, "source", "", 0), (1, "source", "Mill", 0), (1, "source", "Quay", 1), (1, "name", "Vela", 0)]
+    assert [tuple(r) for r in found.collect()] == [
+        *quay, *quay, (2, "source", "", 0), (2, "source", "Mill", 1), (2, "source", "Quay", 0), (2, "name", "Vela", 1),
+        (None, "source", "", 1), (None, "source", "Mill", 0), (None, "source", "Quay", 0), (None, "name", "Vela", 0)]
+    none = feat.dummy_columns(rows, {"source": [], "name": []})
+    assert none.collect() == [] and none.dtypes == found.dtypes
